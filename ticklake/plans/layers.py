@@ -32,7 +32,15 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    BooleanType,
+    DoubleType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 from ticklake.functions.rules import QUALITY_RULES
 from ticklake.operators.candles import candles, daily_summary
@@ -43,12 +51,33 @@ from ticklake.streaming.ingest import bronze_records, drain_silver, drain_to_tab
 GENERATION = "ticklake.generation"
 QUALITY_LOG = "silver_quality_log"
 
-BRONZE_SCHEMA = StructType.fromDDL("payload string, _ingest_file string, _ingest_ts timestamp")
-SILVER_SCHEMA = StructType.fromDDL(
-    "symbol string, trade_id bigint, price double, quantity double, trade_ts timestamp, "
-    "is_buyer_maker boolean, notional double"
+BRONZE_SCHEMA = StructType(
+    [
+        StructField("payload", StringType()),
+        StructField("_ingest_file", StringType()),
+        StructField("_ingest_ts", TimestampType()),
+    ]
+)
+SILVER_SCHEMA = StructType(
+    [
+        StructField("symbol", StringType()),
+        StructField("trade_id", LongType()),
+        StructField("price", DoubleType()),
+        StructField("quantity", DoubleType()),
+        StructField("trade_ts", TimestampType()),
+        StructField("is_buyer_maker", BooleanType()),
+        StructField("notional", DoubleType()),
+    ]
+)
+QUALITY_LOG_SCHEMA = StructType(
+    [
+        StructField("run_id", StringType()),
+        StructField("batch_id", LongType()),
+        StructField("rule", StringType()),
+        StructField("passed", LongType()),
+        StructField("failed", LongType()),
+    ]
 )
-QUALITY_LOG_SCHEMA = StructType.fromDDL("run_id string, batch_id bigint, rule string, passed bigint, failed bigint")
 
 
 @dataclass

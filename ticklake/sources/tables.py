@@ -23,8 +23,10 @@ def qualified(database: str, table: str) -> str:
     return f"`{database}`.`{table}`"
 
 
-def ensure_database(spark: SparkSession, database: str) -> None:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
+    """Create the database when absent; ``location`` places its managed tables."""
+    location_sql = f" LOCATION {_quote(location)}" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{location_sql}")
 
 
 def _ddl(schema: StructType) -> str:
