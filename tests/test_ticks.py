@@ -131,3 +131,11 @@ def test_order_ticks_sorts_nulls_first(spark):
     trades = spark.createDataFrame(rows, "trade_id bigint, symbol string, price double, quantity double, trade_ts timestamp, is_buyer_maker boolean")
     got = [(r["trade_id"], r["symbol"]) for r in tk.order_ticks(trades).collect()]
     assert got == [(9, "A"), (5, None), (None, "B"), (1, "B"), (2, "B")]
+
+
+def test_integers_must_be_written_as_integers(spark):
+    # A fraction written as 110.0 is neither a trade id nor a trade time.
+    lines = spark.createDataFrame([('{"s":"A","t":110.0,"T":1704067200000.0,"p":1,"q":2}',)], "value string")
+    row = tk.parse_trades(lines).first()
+    assert (row["symbol"], row["trade_id"], row["trade_ts"], row["price"], row["quantity"]) == ("A", None, None, 1.0, 2.0)
+    assert dict(tk.landing_fields(lines).collect()) == {"s": "string", "t": "number", "T": "number", "p": "integer", "q": "integer"}

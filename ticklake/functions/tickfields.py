@@ -56,7 +56,9 @@ def _kind_expr(member_sql: str) -> str:
 
 
 def _is_integer_kind(kind_sql: str) -> str:
-    return f"({kind_sql} IN {_INTEGER_KINDS} OR {kind_sql} RLIKE '^DECIMAL\\\\([0-9]+,0\\\\)$')"
+    # VARIANT keeps integer literals as TINYINT..BIGINT; a literal such as 110.0 becomes
+    # DECIMAL(3,0), and integers beyond BIGINT become DECIMAL too, so neither counts.
+    return f"({kind_sql} IN {_INTEGER_KINDS})"
 
 
 def _is_number_kind(kind_sql: str) -> str:

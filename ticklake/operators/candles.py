@@ -31,7 +31,9 @@ def candles(trades: DataFrame, width: str = "1 minute") -> DataFrame:
     ``trade_ts``; ``notional`` is used when present and computed otherwise.
     Open and close are the prices of the first and last trade ordered by
     ``(trade_ts, trade_id)``, a NULL id first, so same-millisecond fills have a
-    fixed order.  High and low follow Spark's ordering, where NaN is above every
+    fixed order.  Price is the last ordering key: among trades equal in time and
+    id the lowest price opens and the highest closes, so a candle never depends
+    on how rows were partitioned.  High and low follow Spark's ordering, where NaN is above every
     number.  Untimed trades have no bucket and are left out; a bucket without
     trades has no row.  Symbols are exact text.
 
@@ -40,7 +42,7 @@ def candles(trades: DataFrame, width: str = "1 minute") -> DataFrame:
     shuffle.
     """
     notional = F.col("notional") if "notional" in trades.columns else F.col("price") * F.col("quantity")
-    order_key = F.struct("trade_ts", "trade_id")
+    order_key = F.struct("trade_ts", "trade_id", "price")
     bucketed = trades.where(F.col("trade_ts").isNotNull()).select(
         "symbol",
         F.window("trade_ts", width).start.alias("minute"),

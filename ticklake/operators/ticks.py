@@ -68,14 +68,21 @@ def landing_fields(records: DataFrame, text_col: str = "value") -> DataFrame:
     when every value is null.  Keys match with case.  The kinds fold into a bit
     set per key, so the aggregation keeps one integer per key and task.
     """
-    members = tf.with_record(records, text_col).select(
-        F.explode(F.try_variant_get(F.col(tf.RECORD), "$", "map<string,variant>")).alias("field", "_value")
+    objects = tf.with_record(records, text_col).select(
+        F.try_variant_get(F.col(tf.RECORD), "$", "map<string,variant>").alias("_members"),
+        F.from_json(F.col(text_col), "map<string,string>").alias("_texts"),
+    )
+    members = objects.select(F.explode("_members").alias("field", "_value"), "_texts").select(
+        "field", "_value", F.element_at("_texts", F.col("field")).alias("_text")
     )
     kind = F.schema_of_variant("_value")
+    numeric = kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
+    # VARIANT stores 110.0 as DECIMAL(3,0); the member's text tells an integer literal apart.
+    written_as_integer = F.coalesce(F.col("_text").rlike(r"^-?[0-9]+$"), F.lit(False))
     bit = (
         F.when(kind == "BOOLEAN", _KIND_BITS["boolean"])
-        .when(kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT") | kind.rlike(r"^DECIMAL\([0-9]+,0\)$"), _KIND_BITS["integer"])
-        .when(kind.isin("DOUBLE", "FLOAT") | kind.startswith("DECIMAL"), _KIND_BITS["number"])
+        .when(numeric & written_as_integer, _KIND_BITS["integer"])
+        .when(numeric, _KIND_BITS["number"])
         .when(kind == "STRING", _KIND_BITS["string"])
         .when(kind.startswith("ARRAY"), _KIND_BITS["array"])
         .when(kind.startswith("OBJECT"), _KIND_BITS["object"])

@@ -7,10 +7,10 @@ WITH silver AS (
 candles AS (
     SELECT symbol,
            timezone('UTC', date_trunc('minute', trade_ts AT TIME ZONE 'UTC')) AS minute,
-           arg_min(price, (trade_ts, trade_id IS NOT NULL, trade_id)) AS open,
+           arg_min(price, (trade_ts, trade_id IS NOT NULL, trade_id, price)) AS open,
            max(price) AS high,
            min(price) AS low,
-           arg_max(price, (trade_ts, trade_id IS NOT NULL, trade_id)) AS close,
+           arg_max(price, (trade_ts, trade_id IS NOT NULL, trade_id, price)) AS close,
            sum(quantity) AS volume,
            sum(notional) AS notional,
            count(*)::BIGINT AS trade_count
