@@ -18,6 +18,11 @@ hottest symbol would be the slowest task.  Here the window is partitioned by
    symbol-day) and an equi-join on ``(symbol, number)``; it copies at most
    ``lookback`` candles per symbol-day, whatever the data volume.
 
+Heads and day tails are top-k selections per symbol-day, which Spark limits on
+the map side (``WindowGroupLimit``) before their shuffles, and the day counts
+are a pre-aggregated count, so only step 1 moves every candle.  The input is
+read once per branch: pass stored or checkpointed candles.
+
 Means are exact: closes are averaged as decimals and rounded half away from zero,
 so a half-cent tie always rounds up.  A NaN or infinite close has no decimal
 value and drops out of its frames.
@@ -59,28 +64,27 @@ def moving_averages(candles_df: DataFrame, periods: Sequence[int] = (7, 25), pla
         F.col("close").try_cast(EXACT_CLOSE).alias("_close_exact"),
     )
     in_day = Window.partitionBy("symbol", "_day").orderBy("minute")
-    ranked = base.select(
-        "*",
-        F.row_number().over(in_day).alias("_pos"),
-        F.count(F.lit(1)).over(Window.partitionBy("symbol", "_day")).alias("_n"),
-        *_averages(in_day, periods, places),
-    )
+    ranked = base.select("*", F.row_number().over(in_day).alias("_pos"), *_averages(in_day, periods, places))
     ma_names = [f"ma_{p}" for p in periods]
     out_cols = ["symbol", "minute", "close", *ma_names, "volume", "range"]
 
-    # Candles whose frames lie inside their own day.
+    # Candles whose frames lie inside their own day: the one full shuffle of candles.
     settled = ranked.where(F.col("_pos") > lookback).select(*out_cols)
 
-    # One row per symbol-day with the number of candles on earlier days.
-    days = ranked.where(F.col("_pos") == F.col("_n")).select("symbol", "_day", "_n")
+    # One row per symbol-day: its candle count and the number of candles on earlier days.
+    # A grouped count, pre-aggregated before its shuffle.
+    counts = base.groupBy("symbol", "_day").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("symbol").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    days = days.select("symbol", "_day", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    days = counts.select("symbol", "_day", "_n", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
 
-    # The last `lookback` candles of each day, numbered per symbol.
+    # The last `lookback` candles of each day, numbered per symbol.  A top-k per
+    # day, which Spark limits on the map side before shuffling.
+    from_end = Window.partitionBy("symbol", "_day").orderBy(F.desc("minute"))
     tails = (
-        ranked.where(F.col("_pos") > F.col("_n") - lookback)
+        base.select("symbol", "_day", "_close_exact", F.row_number().over(from_end).alias("_back_pos"))
+        .where(F.col("_back_pos") <= lookback)
         .join(days, ["symbol", "_day"])
-        .select("symbol", (F.col("_before") + F.col("_pos")).alias("_seq"), "_close_exact")
+        .select("symbol", (F.col("_before") + F.col("_n") - F.col("_back_pos") + 1).alias("_seq"), "_close_exact")
     )
     # For each day, the numbers of the `lookback` candles just before it.
     slots = days.where(F.col("_before") > 0).select(
@@ -100,16 +104,20 @@ def moving_averages(candles_df: DataFrame, periods: Sequence[int] = (7, 25), pla
         "_close_exact",
         F.lit(False).alias("_head"),
     )
-    heads = ranked.where(F.col("_pos") <= lookback).select(
-        "symbol",
-        "_day",
-        F.col("_pos").alias("_order"),
-        "minute",
-        "close",
-        "volume",
-        "range",
-        "_close_exact",
-        F.lit(True).alias("_head"),
+    heads = (
+        base.select("*", F.row_number().over(in_day).alias("_pos"))
+        .where(F.col("_pos") <= lookback)
+        .select(
+            "symbol",
+            "_day",
+            F.col("_pos").alias("_order"),
+            "minute",
+            "close",
+            "volume",
+            "range",
+            "_close_exact",
+            F.lit(True).alias("_head"),
+        )
     )
     with_halo = Window.partitionBy("symbol", "_day").orderBy("_order")
     fixed = (

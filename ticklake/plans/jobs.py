@@ -115,9 +115,18 @@ def candle_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cd.candle_range(_minute_candles(spark, tables_dir))
 
 
+def _checkpointed_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minute candles written to the cluster's checkpoint folder, for jobs that read them several times.
+
+    The averages read their candles once per branch; a reliable checkpoint
+    computes the candles once and cuts the lineage back to the trades.
+    """
+    return _minute_candles(spark, tables_dir).checkpoint(eager=True)
+
+
 def moving_averages(spark: SparkSession, tables_dir: str, database: str = "ticklake") -> DataFrame:
     """7- and 25-candle moving averages of the minute closes, stored as ``gold_moving_avgs``."""
-    tb.store_layer(_moving_averages(_minute_candles(spark, tables_dir)), database, "gold_moving_avgs")
+    tb.store_layer(_moving_averages(_checkpointed_candles(spark, tables_dir)), database, "gold_moving_avgs")
     return tb.scan_table(spark, database, "gold_moving_avgs")
 
 
