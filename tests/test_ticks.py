@@ -139,3 +139,24 @@ def test_integers_must_be_written_as_integers(spark):
     row = tk.parse_trades(lines).first()
     assert (row["symbol"], row["trade_id"], row["trade_ts"], row["price"], row["quantity"]) == ("A", None, None, 1.0, 2.0)
     assert dict(tk.landing_fields(lines).collect()) == {"s": "string", "t": "number", "T": "number", "p": "integer", "q": "integer"}
+
+
+def test_fixed_point_text_in_spark_matches_exact_decimal_rounding(spark):
+    import random
+
+    from ticklake.functions.wire import fixed_point_text
+
+    rng = random.Random(11)
+    values = [0.0, -0.0, 1.005, -1.005, 0.125, -0.125, 2.675, 7.445, 1e-320, 5e-7, 1.5e-6, 123456789.0000005, 9.9e13, 1e22, -3.3e15]
+    for _ in range(3000):
+        places = rng.choice([2, 3, 4, 6, 8])
+        base = rng.randint(0, 10**7)
+        values.append((base + 0.5) / 10 ** (places + 1 - rng.choice([0, 1])))  # exact-looking ties
+        values.append(rng.uniform(-1e6, 1e6))
+        values.append(rng.lognormvariate(0, 8))
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    for places in (2, 6):
+        got = [r[0] for r in df.select(fixed_point_text(F.col("x"), places)).collect()]
+        quantum = decimal.Decimal(1).scaleb(-places)
+        want = [_fixed_text(v, quantum) for v in values]
+        assert got == want

@@ -34,6 +34,43 @@ def _fixed_point_udf(places: int):
 
 _FIXED = {}
 
+# Veltkamp splitting constant, 2**27 + 1: splits a double into two 26-bit halves
+# whose products are exact.
+_SPLIT = 134217729.0
+
+# Below this, |x| * 10**places and its rounding error are both exact doubles.
+_EXACT_LIMIT = 2.0**53
+
+
+def _split(v):
+    c = v * _SPLIT
+    high = c - (c - v)
+    return high, v - high
+
+
+def _split_constant(value: float) -> tuple[float, float]:
+    c = value * _SPLIT
+    high = c - (c - value)
+    return high, value - high
+
+
+def _rounded_units(magnitude: Column, places: int) -> tuple[Column, Column]:
+    """``round_half_up(|x| * 10**places)`` of the exact value, as a bigint, and whether it is exact.
+
+    Dekker's product gives ``|x| * 10**places == hi + lo`` exactly, with ``hi`` the
+    rounded product.  Comparing ``(hi - floor(hi) - 0.5) + lo`` with zero then
+    decides the rounding exactly: each step is exact or keeps the sign.
+    """
+    scale = float(10**places)
+    scale_hi, scale_lo = _split_constant(scale)
+    hi = magnitude * F.lit(scale)
+    m_hi, m_lo = _split(magnitude)
+    lo = ((m_hi * F.lit(scale_hi) - hi) + m_hi * F.lit(scale_lo) + m_lo * F.lit(scale_hi)) + m_lo * F.lit(scale_lo)
+    whole = F.floor(hi)
+    above_half = ((hi - whole) - F.lit(0.5)) + lo
+    units = whole + F.when(above_half >= 0, 1).otherwise(0)
+    return units, hi < F.lit(_EXACT_LIMIT)
+
 
 def fixed_point_text(col: Column, places: int) -> Column:
     """A double as plain decimal text rounded half away from zero to ``places`` places.
@@ -41,19 +78,29 @@ def fixed_point_text(col: Column, places: int) -> Column:
     Rounding applies to the double's exact binary value (1.005 is slightly below
     1.005 and gives 1.00), trailing zeros stay (1.5 gives 1.50), there is no
     exponent and a zero result has no sign.  NULL stays NULL; NaN and infinities
-    give ``NaN``, ``Infinity`` and ``-Infinity``.  Spark has no exact
-    double-to-decimal cast (its cast goes through the shortest decimal text), so
-    the digits come from Python's ``decimal`` in an Arrow-batched pandas UDF.
+    give ``NaN``, ``Infinity`` and ``-Infinity``.
+
+    Spark's double-to-decimal cast goes through the shortest decimal text, not
+    the exact value, so the rounding is done in double arithmetic with an
+    error-free product, inside the JVM.  Only magnitudes whose scaled value
+    reaches 2**53 go to Python's ``decimal`` (an Arrow-batched pandas UDF that
+    sees NULL for every other row).
     """
     if places not in _FIXED:
         _FIXED[places] = _fixed_point_udf(places)
     udf = _FIXED[places]
+    units, exact = _rounded_units(F.abs(col), places)
+    quantum = F.lit(decimal.Decimal(1).scaleb(-places))
+    digits = (units.cast("decimal(38,0)") * quantum).cast(f"decimal(38,{places})").cast("string")
+    signed = F.when((col < 0) & (units > 0), F.concat(F.lit("-"), digits)).otherwise(digits)
+    finite = ~F.isnan(col) & (F.abs(col) != float("inf"))
     return (
         F.when(col.isNull(), F.lit(None).cast("string"))
         .when(F.isnan(col), F.lit("NaN"))
         .when(col == float("inf"), F.lit("Infinity"))
         .when(col == float("-inf"), F.lit("-Infinity"))
-        .otherwise(udf(col))
+        .when(exact, signed)
+        .otherwise(udf(F.when(finite & ~exact, col)))
     )
 
 

@@ -240,6 +240,6 @@ def unwrap_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def filter_trade_events(spark: SparkSession, tables_dir: str, list_name: str = "default") -> DataFrame:
     """Trade events of the symbols on one watch list, any letter case."""
-    payloads = unwrap_envelope(spark, tables_dir)
+    messages = read_table(spark, tables_dir, "feed_messages").select("msg_id", "received_at", "msg")
     symbols = fd.watched_symbols(read_table(spark, tables_dir, "watchlist"), list_name)
-    return fd.filter_trade_events(payloads, symbols)
+    return fd.trade_events(messages, symbols, "msg")
