@@ -6,7 +6,7 @@ import decimal
 import math
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
@@ -63,13 +63,60 @@ def _rounded_units(magnitude: Column, places: int) -> tuple[Column, Column]:
     """
     scale = float(10**places)
     scale_hi, scale_lo = _split_constant(scale)
+    exact = magnitude * F.lit(scale) < F.lit(_EXACT_LIMIT)
+    # Out-of-range, NaN and infinite inputs are replaced by 0 so no step can overflow.
+    magnitude = F.when(exact, magnitude).otherwise(F.lit(0.0))
     hi = magnitude * F.lit(scale)
     m_hi, m_lo = _split(magnitude)
     lo = ((m_hi * F.lit(scale_hi) - hi) + m_hi * F.lit(scale_lo) + m_lo * F.lit(scale_hi)) + m_lo * F.lit(scale_lo)
     whole = F.floor(hi)
     above_half = ((hi - whole) - F.lit(0.5)) + lo
     units = whole + F.when(above_half >= 0, 1).otherwise(0)
-    return units, hi < F.lit(_EXACT_LIMIT)
+    return units, exact
+
+
+def needs_python(col: Column, places: int) -> Column:
+    """TRUE for finite values too large for the JVM-side exact rounding at ``places``."""
+    finite = ~F.isnan(col) & (F.abs(col) != float("inf"))
+    return F.coalesce(finite & (F.abs(col) * F.lit(float(10**places)) >= F.lit(_EXACT_LIMIT)), F.lit(False))
+
+
+def _units_text(units: Column, negative: Column, places: int) -> Column:
+    """Plain decimal text of ``units / 10**places`` with its sign; a zero has no sign."""
+    scale = 10**places
+    whole = (units / F.lit(scale)).cast("bigint") if places else units
+    text = F.concat(whole.cast("string"), F.lit("."), F.lpad(F.pmod(units, F.lit(scale)).cast("string"), places, "0"))
+    return F.when(negative & (units > 0), F.concat(F.lit("-"), text)).otherwise(text)
+
+
+def with_fixed_point_text(df: DataFrame, columns: dict, python_fallback: bool = True) -> DataFrame:
+    """Add, for each ``source -> (target, places)``, the text of :func:`fixed_point_text`.
+
+    The exact rounding runs in one projection and the text is built in the next,
+    so each value is rounded once however often the text refers to it.
+    """
+    rounded = df
+    for source, (target, places) in columns.items():
+        units, exact = _rounded_units(F.abs(F.col(source)), places)
+        rounded = rounded.withColumn(f"_{target}_units", units).withColumn(f"_{target}_exact", exact)
+    out = rounded
+    for source, (target, places) in columns.items():
+        col = F.col(source)
+        units, exact = F.col(f"_{target}_units"), F.col(f"_{target}_exact")
+        text = (
+            F.when(col.isNull(), F.lit(None).cast("string"))
+            .when(F.isnan(col), F.lit("NaN"))
+            .when(col == float("inf"), F.lit("Infinity"))
+            .when(col == float("-inf"), F.lit("-Infinity"))
+            .when(exact, _units_text(units, col < 0, places))
+        )
+        if python_fallback:
+            if places not in _FIXED:
+                _FIXED[places] = _fixed_point_udf(places)
+            finite = ~F.isnan(col) & (F.abs(col) != float("inf"))
+            text = text.otherwise(_FIXED[places](F.when(finite & ~exact, col)))
+        out = out.withColumn(target, text)
+    return out.drop(*[c for _, (t, _) in columns.items() for c in (f"_{t}_units", f"_{t}_exact")])
 
 
 def fixed_point_text(col: Column, places: int) -> Column:
@@ -83,41 +130,36 @@ def fixed_point_text(col: Column, places: int) -> Column:
     Spark's double-to-decimal cast goes through the shortest decimal text, not
     the exact value, so the rounding is done in double arithmetic with an
     error-free product, inside the JVM.  Only magnitudes whose scaled value
-    reaches 2**53 go to Python's ``decimal`` (an Arrow-batched pandas UDF that
-    sees NULL for every other row).
+    reaches 2**53 (see :func:`needs_python`) go to Python's ``decimal``, in an
+    Arrow-batched pandas UDF.  For whole DataFrames prefer
+    :func:`with_fixed_point_text`, which rounds each value once.
     """
     if places not in _FIXED:
         _FIXED[places] = _fixed_point_udf(places)
-    udf = _FIXED[places]
     units, exact = _rounded_units(F.abs(col), places)
-    quantum = F.lit(decimal.Decimal(1).scaleb(-places))
-    digits = (units.cast("decimal(38,0)") * quantum).cast(f"decimal(38,{places})").cast("string")
-    signed = F.when((col < 0) & (units > 0), F.concat(F.lit("-"), digits)).otherwise(digits)
     finite = ~F.isnan(col) & (F.abs(col) != float("inf"))
     return (
         F.when(col.isNull(), F.lit(None).cast("string"))
         .when(F.isnan(col), F.lit("NaN"))
         .when(col == float("inf"), F.lit("Infinity"))
         .when(col == float("-inf"), F.lit("-Infinity"))
-        .when(exact, signed)
-        .otherwise(udf(F.when(finite & ~exact, col)))
+        .when(exact, _units_text(units, col < 0, places))
+        .otherwise(_FIXED[places](F.when(finite & ~exact, col)))
     )
 
 
 def wire_tick_json(
     symbol: Column,
     trade_id: Column,
-    price: Column,
-    quantity: Column,
+    price_text: Column,
+    quantity_text: Column,
     trade_ts: Column,
     is_buyer_maker: Column,
-    price_places: int = 2,
-    quantity_places: int = 6,
 ) -> Column:
     """One compact wire tick: keys e, E, s, t, p, q, T, m, M in that order.
 
-    E and T are the trade time in epoch milliseconds, p and q are fixed-point
-    text, M is always true, and a NULL input gives JSON null under its key.
+    E and T are the trade time in epoch milliseconds, p and q the fixed-point
+    texts, M is always true, and a NULL input gives JSON null under its key.
     """
     millis = F.unix_millis(trade_ts)
     tick = F.struct(
@@ -125,8 +167,8 @@ def wire_tick_json(
         millis.alias("E"),
         symbol.alias("s"),
         trade_id.alias("t"),
-        fixed_point_text(price, price_places).alias("p"),
-        fixed_point_text(quantity, quantity_places).alias("q"),
+        price_text.alias("p"),
+        quantity_text.alias("q"),
         millis.alias("T"),
         is_buyer_maker.alias("m"),
         F.lit(True).alias("M"),

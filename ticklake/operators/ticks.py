@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ticklake.functions import tickfields as tf
 from ticklake.functions.timecols import utc_iso_text
-from ticklake.functions.wire import wire_tick_json
+from ticklake.functions.wire import needs_python, wire_tick_json, with_fixed_point_text
 
 TRADE_COLUMNS = ["symbol", "trade_id", "price", "quantity", "trade_ts", "is_buyer_maker"]
 
@@ -96,12 +96,31 @@ def landing_fields(records: DataFrame, text_col: str = "value") -> DataFrame:
     return folded.select("field", json_type.otherwise("mixed").alias("json_type"))
 
 
-def with_wire_line(trades: DataFrame) -> DataFrame:
-    """Add ``line``, the trade as one compact wire-format JSON tick."""
+# Decimal places of the wire format's price and quantity text.
+PRICE_PLACES = 2
+QUANTITY_PLACES = 6
+
+
+def _add_wire_line(trades: DataFrame, python_fallback: bool) -> DataFrame:
+    texts = {"price": ("_p_text", PRICE_PLACES), "quantity": ("_q_text", QUANTITY_PLACES)}
+    formatted = with_fixed_point_text(trades, texts, python_fallback)
     line = wire_tick_json(
-        F.col("symbol"), F.col("trade_id"), F.col("price"), F.col("quantity"), F.col("trade_ts"), F.col("is_buyer_maker")
+        F.col("symbol"), F.col("trade_id"), F.col("_p_text"), F.col("_q_text"), F.col("trade_ts"), F.col("is_buyer_maker")
     )
-    return trades.withColumn("line", line)
+    return formatted.withColumn("line", line).drop("_p_text", "_q_text")
+
+
+def with_wire_line(trades: DataFrame) -> DataFrame:
+    """Add ``line``, the trade as one compact wire-format JSON tick.
+
+    Rows are split in two branches: the few whose price or quantity is too large
+    for the JVM-side exact rounding go through the Python formatter; all others
+    never leave the JVM.
+    """
+    rare = needs_python(F.col("price"), PRICE_PLACES) | needs_python(F.col("quantity"), QUANTITY_PLACES)
+    common = _add_wire_line(trades.where(~rare), python_fallback=False)
+    large = _add_wire_line(trades.where(rare), python_fallback=True)
+    return common.unionByName(large)
 
 
 def encode_wire_ticks(trades: DataFrame) -> DataFrame:
