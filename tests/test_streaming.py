@@ -10,7 +10,7 @@ from ticklake.plans import layers
 from ticklake.sources import tables as tb
 from ticklake.sources.landing import landing_stream, scan_jsonl, with_lineage
 from ticklake.streaming.ingest import drain_to_table
-from ticklake.streaming.standalone import inferred_fields_path, standalone_ingest
+from ticklake.streaming.standalone import infer_landing_fields, inferred_fields_path, latest_fields, standalone_ingest
 
 
 def tick(t, s, p, q, when_ms, m=False):
@@ -132,5 +132,17 @@ def test_standalone_ingest_keeps_fields_beside_checkpoint(spark, scratch, landin
     ckpt = os.path.join(scratch, "ckpt")
     counts = standalone_ingest(spark, landing, ckpt, f"sa_{uuid.uuid4().hex[:8]}", database_location=os.path.join(scratch, "wh"))
     assert [tuple(r) for r in counts.collect()] == [(None, 2), ("AAA", 4), ("BBB", 1)]
-    fields = dict(spark.read.parquet(inferred_fields_path(ckpt)).select("field", "json_type").collect())
+    fields = dict(latest_fields(spark, ckpt).collect())
     assert fields["t"] == "integer" and fields["p"] == "string" and fields["price"] == "number"
+    assert spark.read.parquet(inferred_fields_path(ckpt)).count() > 0
+
+
+def test_field_inference_folds_new_files_into_kept_state(spark, scratch, landing):
+    ckpt = os.path.join(scratch, "ckpt")
+    land(landing, "a.json", FILE_A)
+    first = dict(infer_landing_fields(spark, landing, ckpt).collect())
+    assert first["t"] == "integer" and "price" not in first
+    land(landing, "c.json", ['{"t":"7","price":1}'])
+    second = dict(infer_landing_fields(spark, landing, ckpt).collect())
+    assert second["t"] == "mixed" and second["price"] == "integer"
+    assert dict(infer_landing_fields(spark, landing, ckpt).collect()) == second

@@ -59,14 +59,11 @@ def count_by_symbol(records: DataFrame, text_col: str = "value") -> DataFrame:
 _KIND_BITS = {"boolean": 1, "integer": 2, "number": 4, "string": 8, "array": 16, "object": 32}
 
 
-def landing_fields(records: DataFrame, text_col: str = "value") -> DataFrame:
-    """Top-level keys of the records that are JSON objects, with the kind of their values.
+def field_kinds(records: DataFrame, text_col: str = "value") -> DataFrame:
+    """``field, _kinds``: the JSON kinds seen under each top-level key, folded into a bit set.
 
-    ``json_type`` is ``boolean``, ``integer``, ``number``, ``string``, ``array``
-    or ``object`` when every non-null value has that kind (integers mixed with
-    other numbers give ``number``), ``mixed`` when kinds differ and ``null``
-    when every value is null.  Keys match with case.  The kinds fold into a bit
-    set per key, so the aggregation keeps one integer per key and task.
+    A plain aggregation, so it also runs as a stateful streaming aggregation
+    that keeps one small row per key.
     """
     objects = tf.with_record(records, text_col).select(
         F.try_variant_get(F.col(tf.RECORD), "$", "map<string,variant>").alias("_members"),
@@ -88,7 +85,11 @@ def landing_fields(records: DataFrame, text_col: str = "value") -> DataFrame:
         .when(kind.startswith("OBJECT"), _KIND_BITS["object"])
         .otherwise(0)
     )
-    folded = members.groupBy("field").agg(F.bit_or(bit).alias("_kinds"))
+    return members.groupBy("field").agg(F.bit_or(bit).alias("_kinds"))
+
+
+def kind_names(folded: DataFrame) -> DataFrame:
+    """``field, json_type`` from the bit sets of :func:`field_kinds`."""
     kinds = F.col("_kinds")
     json_type = F.when(kinds == 0, "null").when(kinds == (_KIND_BITS["integer"] | _KIND_BITS["number"]), "number")
     for name, b in _KIND_BITS.items():
@@ -96,6 +97,18 @@ def landing_fields(records: DataFrame, text_col: str = "value") -> DataFrame:
     return folded.select("field", json_type.otherwise("mixed").alias("json_type"))
 
 
+def landing_fields(records: DataFrame, text_col: str = "value") -> DataFrame:
+    """Top-level keys of the records that are JSON objects, with the kind of their values.
+
+    ``json_type`` is ``boolean``, ``integer``, ``number``, ``string``, ``array``
+    or ``object`` when every non-null value has that kind (integers mixed with
+    other numbers give ``number``), ``mixed`` when kinds differ and ``null``
+    when every value is null.  Keys match with case.  The kinds fold into a bit
+    set per key, so the aggregation keeps one integer per key and task.
+    """
+    return kind_names(field_kinds(records, text_col))
+
+
 # Decimal places of the wire format's price and quantity text.
 PRICE_PLACES = 2
 QUANTITY_PLACES = 6

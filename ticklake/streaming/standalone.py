@@ -1,24 +1,29 @@
 """Standalone ingest: one stream from the landing folder into a bronze table.
 
-Creates the database, infers the fields of the pending records and keeps them
+Creates the database, infers the fields of the records it takes and keeps them
 beside the stream's checkpoint, appends every non-blank line with its lineage,
 stops once the pending files are taken, and returns the per-symbol record
 count that checks nothing was lost.
+
+Field inference is a stateful streaming aggregation (one row per key, a bit set
+of the JSON kinds seen) over the same landed files, with its own checkpoint; it
+reads each file once over all runs, never the whole folder again.  Each
+micro-batch appends the complete inference so far, tagged with its batch id,
+to a folder beside the checkpoint; the latest batch is the current inference.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticklake.operators.ticks import count_by_symbol, landing_fields
+from ticklake.operators.ticks import count_by_symbol, field_kinds, kind_names
 from ticklake.sources import tables as tb
-from ticklake.sources.landing import landing_stream, scan_jsonl, with_lineage
+from ticklake.sources.landing import landing_stream, with_lineage
 from ticklake.streaming.ingest import drain_to_table
 
 FIELDS_FOLDER = "_inferred_fields"
+INFERENCE_CHECKPOINT = "_inference"
 
 
 def inferred_fields_path(checkpoint: str) -> str:
@@ -26,20 +31,43 @@ def inferred_fields_path(checkpoint: str) -> str:
     return f"{checkpoint.rstrip('/')}{FIELDS_FOLDER}"
 
 
-def infer_landing_fields(spark: SparkSession, landing: str, checkpoint: str) -> DataFrame:
-    """Infer ``field, json_type`` over every record in ``landing`` and keep them beside ``checkpoint``.
+def infer_landing_fields(
+    spark: SparkSession, landing: str, checkpoint: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Fold the kinds of newly landed records into the inference kept beside ``checkpoint``.
 
-    Each inference is appended under its own ``inferred_id`` so the history of
-    the landing folder's shape is kept; the latest inference is returned.
+    Returns the current inference: ``field, json_type`` over every record taken so far.
     """
-    inferred_id = uuid.uuid4().hex
-    fields = landing_fields(scan_jsonl(spark, landing)).select(
-        F.lit(inferred_id).alias("inferred_id"), F.current_timestamp().alias("inferred_at"), "field", "json_type"
-    )
     where = inferred_fields_path(checkpoint)
-    fields.write.mode("append").parquet(where)
-    stored = spark.read.parquet(where)
-    return stored.where(F.col("inferred_id") == inferred_id).select("field", "json_type")
+    folded = field_kinds(landing_stream(spark, landing, max_files_per_trigger), "value")
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        kind_names(batch).select(
+            F.lit(batch_id).cast("bigint").alias("batch_id"), F.current_timestamp().alias("inferred_at"), "field", "json_type"
+        ).write.mode("append").parquet(where)
+
+    query = (
+        folded.writeStream.outputMode("complete")
+        .foreachBatch(keep)
+        .option("checkpointLocation", f"{checkpoint.rstrip('/')}{INFERENCE_CHECKPOINT}")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(f"field inference failed: {query.exception()}")
+    return latest_fields(spark, checkpoint)
+
+
+def latest_fields(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The latest inference kept beside ``checkpoint``; a batch written twice counts once."""
+    stored = spark.read.parquet(inferred_fields_path(checkpoint))
+    latest = stored.agg(F.max("batch_id").alias("_latest"))
+    return (
+        stored.join(latest, stored.batch_id == latest._latest)
+        .select("field", "json_type")
+        .distinct()
+    )
 
 
 def standalone_ingest(
@@ -53,7 +81,7 @@ def standalone_ingest(
 ) -> DataFrame:
     """Stream pending landed files into ``database.table`` and count its records per symbol."""
     tb.ensure_database(spark, database, database_location)
-    infer_landing_fields(spark, landing, checkpoint)
+    infer_landing_fields(spark, landing, checkpoint, max_files_per_trigger)
     name = tb.qualified(database, table)
     lines = with_lineage(landing_stream(spark, landing, max_files_per_trigger))
     drain_to_table(lines, name, checkpoint)
