@@ -41,3 +41,19 @@ def test_matches_brute_force_over_gaps_midnights_and_a_hot_symbol(spark):
     want = brute_force(candles)
     assert len(got) == len(candles)
     assert got == want
+
+
+def test_since_returns_the_same_rows_for_later_days(spark):
+    rng = random.Random(3)
+    candles = []
+    for day in range(1, 9):
+        for m in rng.sample(range(1440), 5 if day % 2 else 40):
+            candles.append(("S", ts(day, m // 60, m % 60).replace(tzinfo=None), round(rng.uniform(1, 2), 3)))
+    rows = [(s, m, c, c, c, c, 1.0, c, 1) for s, m, c in candles]
+    df = spark.createDataFrame(
+        rows, "symbol string, minute timestamp, open double, high double, low double, close double, volume double, notional double, trade_count bigint"
+    )
+    since = ts(5).date()
+    every = {(r["minute"]): tuple(r) for r in moving_averages(df).collect() if r["minute"].date() >= since}
+    later = {(r["minute"]): tuple(r) for r in moving_averages(df, since=since).collect()}
+    assert later == every

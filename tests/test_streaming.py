@@ -1,5 +1,6 @@
 """Streams over a landing folder the test writes: each file once, resumable, equal to batch."""
 
+import datetime
 import os
 import uuid
 
@@ -88,7 +89,8 @@ def test_split_refresh_equals_one_refresh_and_restates_late_ticks(spark, scratch
 
     later = {r["minute"]: r["low"] for r in spark.table(f"{split_db}.silver_ohlc_1m").where("symbol = 'AAA'").collect()}
     assert min(first.values()) == 100.0 and min(later.values()) == 98.0
-    assert idle.rule_counts == []
+    assert idle.rule_counts == [] and idle.days == set()
+    assert result.days == {datetime.date(2024, 1, 1), datetime.date(2024, 1, 2)}
     assert len({r[1] for r in result.rule_counts}) == 2
     assert sum(r[3] + r[4] for r in result.rule_counts if r[2] == "has_symbol") == 6
     quality = {r["rule"]: (r["passed"], r["failed"]) for r in result.quality(spark).collect()}

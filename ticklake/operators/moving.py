@@ -30,6 +30,7 @@ value and drops out of its frames.
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -50,8 +51,18 @@ def _averages(frame_window, periods: Sequence[int], places: int) -> list:
     return cols
 
 
-def moving_averages(candles_df: DataFrame, periods: Sequence[int] = (7, 25), places: int = 2) -> DataFrame:
-    """``symbol, minute, close, ma_<p> for each period, volume, range`` for every candle."""
+def moving_averages(
+    candles_df: DataFrame,
+    periods: Sequence[int] = (7, 25),
+    places: int = 2,
+    since: datetime.date | None = None,
+) -> DataFrame:
+    """``symbol, minute, close, ma_<p> for each period, volume, range`` for every candle.
+
+    With ``since``, only candles on UTC days from ``since`` on are returned and
+    windowed; earlier candles are read only to count and to fill the halo, so a
+    refresh after late trades re-windows just the days that can change.
+    """
     periods = tuple(periods)
     lookback = max(periods) - 1
     base = candles_df.select(
@@ -63,8 +74,9 @@ def moving_averages(candles_df: DataFrame, periods: Sequence[int] = (7, 25), pla
         utc_day(F.col("minute")).alias("_day"),
         F.col("close").try_cast(EXACT_CLOSE).alias("_close_exact"),
     )
+    focus = base if since is None else base.where(F.col("_day") >= F.lit(since))
     in_day = Window.partitionBy("symbol", "_day").orderBy("minute")
-    ranked = base.select("*", F.row_number().over(in_day).alias("_pos"), *_averages(in_day, periods, places))
+    ranked = focus.select("*", F.row_number().over(in_day).alias("_pos"), *_averages(in_day, periods, places))
     ma_names = [f"ma_{p}" for p in periods]
     out_cols = ["symbol", "minute", "close", *ma_names, "volume", "range"]
 
@@ -87,7 +99,8 @@ def moving_averages(candles_df: DataFrame, periods: Sequence[int] = (7, 25), pla
         .select("symbol", (F.col("_before") + F.col("_n") - F.col("_back_pos") + 1).alias("_seq"), "_close_exact")
     )
     # For each day, the numbers of the `lookback` candles just before it.
-    slots = days.where(F.col("_before") > 0).select(
+    focus_days = days if since is None else days.where(F.col("_day") >= F.lit(since))
+    slots = focus_days.where(F.col("_before") > 0).select(
         "symbol",
         "_day",
         F.explode(F.sequence(F.lit(1), F.least(F.lit(lookback), F.col("_before")))).alias("_back"),
@@ -105,7 +118,7 @@ def moving_averages(candles_df: DataFrame, periods: Sequence[int] = (7, 25), pla
         F.lit(False).alias("_head"),
     )
     heads = (
-        base.select("*", F.row_number().over(in_day).alias("_pos"))
+        focus.select("*", F.row_number().over(in_day).alias("_pos"))
         .where(F.col("_pos") <= lookback)
         .select(
             "symbol",

@@ -24,7 +24,7 @@ from ticklake.operators import candles as cd
 from ticklake.operators import serving as sv
 from ticklake.operators import feed as fd
 from ticklake.operators import ticks as tk
-from ticklake.operators.moving import moving_averages as _moving_averages
+from ticklake.operators.moving import MA_COLUMNS, moving_averages as _moving_averages
 from ticklake.operators.quality import drop_invalid, quality_metrics as _quality_metrics, silver_trades
 from ticklake.session import scratch_path
 from ticklake.sources import jsonl, tables as tb
@@ -81,7 +81,7 @@ def quality_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 def minute_candles(spark: SparkSession, tables_dir: str, database: str = "ticklake") -> DataFrame:
     """One-minute OHLCV candles of the silver trades, stored as ``silver_ohlc_1m``."""
     tb.store_layer(_minute_candles(spark, tables_dir), database, "silver_ohlc_1m")
-    return tb.scan_table(spark, database, "silver_ohlc_1m")
+    return tb.scan_table(spark, database, "silver_ohlc_1m").select(*cd.CANDLE_COLUMNS)
 
 
 def hourly_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,7 +92,7 @@ def hourly_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_summary(spark: SparkSession, tables_dir: str, database: str = "ticklake") -> DataFrame:
     """Per symbol and UTC day, from the minute candles; stored as ``gold_daily_summary``."""
     tb.store_layer(_daily(spark, tables_dir), database, "gold_daily_summary")
-    return tb.scan_table(spark, database, "gold_daily_summary")
+    return tb.scan_table(spark, database, "gold_daily_summary").select(*cd.DAILY_COLUMNS)
 
 
 def daily_ohlcv(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,7 +127,7 @@ def _checkpointed_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def moving_averages(spark: SparkSession, tables_dir: str, database: str = "ticklake") -> DataFrame:
     """7- and 25-candle moving averages of the minute closes, stored as ``gold_moving_avgs``."""
     tb.store_layer(_moving_averages(_checkpointed_candles(spark, tables_dir)), database, "gold_moving_avgs")
-    return tb.scan_table(spark, database, "gold_moving_avgs")
+    return tb.scan_table(spark, database, "gold_moving_avgs").select(*MA_COLUMNS)
 
 
 # --- dashboard and verification queries --------------------------------------

@@ -7,9 +7,14 @@ A refresh runs, in this order:
 2. ``silver_trades`` (stream, append): bronze's new rows parsed, given their
    notional and filtered by the quality rules, with rule counts per micro-batch
    appended to ``silver_quality_log``.
-3. ``silver_ohlc_1m``, ``gold_daily_summary``, ``gold_moving_avgs`` (batch,
-   overwrite): recomputed over all of silver, then over the stored candles, so a
-   late trade of any age revises its candle, its day and the later averages.
+3. ``silver_ohlc_1m``, ``gold_daily_summary``, ``gold_moving_avgs`` (batch):
+   recomputed from silver, then from the stored candles, for the UTC days the
+   run's new silver rows fall on; the averages from the earliest such day on.
+   A late trade of any age thus revises its candle, its day and the later
+   averages, and a run reads only the days it can change.  All tables are
+   partitioned by UTC day (``trade_day`` for silver, ``day`` for the others),
+   and only the recomputed days are replaced.  A full refresh, or a run whose
+   batch tables do not exist yet, rebuilds everything.
 
 Nothing deduplicates, so a replayed file counts again, and any split of the
 landing into runs gives the same tables as one run.
@@ -29,11 +34,13 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
+    DateType,
     DoubleType,
     LongType,
     StringType,
@@ -67,6 +74,7 @@ SILVER_SCHEMA = StructType(
         StructField("trade_ts", TimestampType()),
         StructField("is_buyer_maker", BooleanType()),
         StructField("notional", DoubleType()),
+        StructField("trade_day", DateType()),
     ]
 )
 QUALITY_LOG_SCHEMA = StructType(
@@ -96,6 +104,7 @@ def _stream_table(
         generation = uuid.uuid4().hex[:16]
         spark.sql(f"DROP TABLE IF EXISTS {tb.qualified(database, name)}")
         comment, quality = tb.LAYER_TABLES[name]
+        partition = tb.LAYER_PARTITIONS.get(name, (None, None))[0]
         tb.create_table(
             spark,
             database,
@@ -105,6 +114,7 @@ def _stream_table(
             quality,
             location=f"{state_dir}/{name}/{generation}",
             properties={GENERATION: generation},
+            partition_by=partition,
         )
     return StreamTable(
         name=tb.qualified(database, name),
@@ -118,6 +128,7 @@ class RefreshResult:
     database: str
     run_id: str
     rule_counts: list
+    days: set = field(default_factory=set)
 
     def quality(self, spark: SparkSession) -> DataFrame:
         """Rule counts of this run, summed over its micro-batches."""
@@ -153,15 +164,39 @@ def ingest(
     tb.create_table(spark, database, QUALITY_LOG, QUALITY_LOG_SCHEMA, "Rule counts per silver micro-batch.", "silver")
     if counts.rows:
         counts.to_df(spark).write.insertInto(tb.qualified(database, QUALITY_LOG))
-    return RefreshResult(database=database, run_id=counts.run_id, rule_counts=counts.rows)
+    return RefreshResult(database=database, run_id=counts.run_id, rule_counts=counts.rows, days=counts.days)
+
+
+BATCH_TABLES = ("silver_ohlc_1m", "gold_daily_summary", "gold_moving_avgs")
 
 
-def rebuild_batch_layers(spark: SparkSession, database: str = "ticklake", width: str = "1 minute") -> None:
-    """Step 3: candles from all of silver, then the daily summary and averages from the candles."""
-    tb.store_layer(candles(spark.table(tb.qualified(database, "silver_trades")), width), database, "silver_ohlc_1m")
-    stored = spark.table(tb.qualified(database, "silver_ohlc_1m"))
-    tb.store_layer(daily_summary(stored), database, "gold_daily_summary")
-    tb.store_layer(moving_averages(stored), database, "gold_moving_avgs")
+def rebuild_batch_layers(
+    spark: SparkSession, database: str = "ticklake", width: str = "1 minute", days: set | None = None
+) -> None:
+    """Step 3: candles from silver, then the daily summary and averages from the stored candles.
+
+    ``days=None`` rebuilds the three tables from all of silver.  Otherwise only
+    the given UTC days are recomputed and replaced (averages from the earliest
+    of them on); the list of days is small, one entry per distinct day touched.
+    """
+    silver = spark.table(tb.qualified(database, "silver_trades")).drop("trade_day")
+    if days is None:
+        tb.store_layer(candles(silver, width), database, "silver_ohlc_1m")
+        stored = spark.table(tb.qualified(database, "silver_ohlc_1m")).drop("day")
+        tb.store_layer(daily_summary(stored), database, "gold_daily_summary")
+        tb.store_layer(moving_averages(stored), database, "gold_moving_avgs")
+        return
+    if not days:
+        return
+    touched = sorted(days)
+    day_col = F.col("trade_day")
+    fresh = spark.table(tb.qualified(database, "silver_trades")).where(day_col.isin(touched)).drop("trade_day")
+    tb.store_layer(candles(fresh, width), database, "silver_ohlc_1m", only_present_days=True)
+    stored_all = spark.table(tb.qualified(database, "silver_ohlc_1m"))
+    stored = stored_all.where(F.col("day").isin(touched)).drop("day")
+    tb.store_layer(daily_summary(stored), database, "gold_daily_summary", only_present_days=True)
+    averages = moving_averages(stored_all.drop("day"), since=touched[0])
+    tb.store_layer(averages, database, "gold_moving_avgs", only_present_days=True)
 
 
 def refresh(
@@ -175,7 +210,8 @@ def refresh(
 ) -> RefreshResult:
     """Bring all five layer tables up to date; ``full=True`` rebuilds them from every landed file."""
     result = ingest(spark, landing, state_dir, database, full, rules, max_files_per_trigger)
-    rebuild_batch_layers(spark, database)
+    missing = any(not spark.catalog.tableExists(f"{database}.{t}") for t in BATCH_TABLES)
+    rebuild_batch_layers(spark, database, days=None if (full or missing) else result.days)
     return result
 
 

@@ -13,6 +13,7 @@ filter, so a trade of any age is taken whenever its file lands.
 
 from __future__ import annotations
 
+import datetime
 import threading
 import time
 import uuid
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from ticklake.functions.rules import QUALITY_RULES, passes
+from ticklake.functions.timecols import utc_day
 from ticklake.operators.quality import drop_invalid, with_notional, SILVER_COLUMNS
 from ticklake.operators.ticks import parse_trades
 from ticklake.sources.landing import landing_stream, with_lineage
@@ -31,6 +33,7 @@ from ticklake.sources.landing import landing_stream, with_lineage
 BRONZE_COLUMNS = ["payload", "_ingest_file", "_ingest_ts"]
 
 QUALITY_OBSERVATION = "silver_quality"
+DAYS_OBSERVATION = "silver_days"
 
 
 def drain_to_table(stream: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
@@ -78,7 +81,13 @@ def observe_rules(typed: DataFrame, rules: Mapping[str, str] = QUALITY_RULES) ->
 
 
 def silver_records(typed: DataFrame, rules: Mapping[str, str] = QUALITY_RULES) -> DataFrame:
-    return drop_invalid(typed, rules).select(*SILVER_COLUMNS)
+    """Valid trades in the silver columns, plus ``trade_day``, the UTC day the table is partitioned by."""
+    return drop_invalid(typed, rules).select(*SILVER_COLUMNS, utc_day(F.col("trade_ts")).alias("trade_day"))
+
+
+def observe_days(silver: DataFrame) -> DataFrame:
+    """Attach the set of trade days each micro-batch appends (one entry per distinct day)."""
+    return silver.observe(DAYS_OBSERVATION, F.collect_set("trade_day").alias("days"))
 
 
 @dataclass
@@ -97,9 +106,12 @@ class _Collector(StreamingQueryListener):
         if str(progress.id) not in self.query_ids:
             return
         row = progress.observedMetrics.get(QUALITY_OBSERVATION)
+        days = progress.observedMetrics.get(DAYS_OBSERVATION)
         if row is not None:
+            metrics = row.asDict()
+            metrics["days"] = list(days["days"] or []) if days is not None else []
             with self.lock:
-                self.batches[(str(progress.runId), progress.batchId)] = row.asDict()
+                self.batches[(str(progress.runId), progress.batchId)] = metrics
 
     def onQueryIdle(self, event):
         pass
@@ -110,10 +122,11 @@ class _Collector(StreamingQueryListener):
 
 @dataclass
 class RuleCounts:
-    """Rule counts of one silver run: one row per micro-batch and rule."""
+    """Rule counts of one silver run: one row per micro-batch and rule, and the trade days touched."""
 
     run_id: str
     rows: list = field(default_factory=list)
+    days: set = field(default_factory=set)
 
     def to_df(self, spark: SparkSession) -> DataFrame:
         schema = "run_id string, batch_id bigint, rule string, passed bigint, failed bigint"
@@ -124,6 +137,7 @@ def _counts_from(run_id: str, batches: Mapping, rules: Mapping[str, str]) -> Rul
     counts = RuleCounts(run_id)
     for batch_id in sorted(batches):
         metrics = batches[batch_id]
+        counts.days.update(_as_date(d) for d in metrics.get("days", []) if d is not None)
         total = metrics["rows"]
         for name in rules:
             passed = metrics[f"passed_{name}"]
@@ -148,13 +162,14 @@ def drain_silver(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     typed = typed_trades(reader.table(bronze_table), "payload")
-    silver = silver_records(observe_rules(typed, rules), rules)
+    silver = observe_days(silver_records(observe_rules(typed, rules), rules))
 
     collector = _Collector()
     spark.streams.addListener(collector)
     try:
         query = (
             silver.writeStream.outputMode("append")
+            .partitionBy("trade_day")
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True)
             .toTable(silver_table)
@@ -184,9 +199,13 @@ def _gather(query: StreamingQuery, collector: _Collector, wait_seconds: float =
         with collector.lock:
             batches = {b: m for (r, b), m in collector.batches.items() if r == run}
         for progress in history:
-            observed = (_field(progress, "observedMetrics") or {}).get(QUALITY_OBSERVATION)
-            if observed is not None:
-                batches.setdefault(_field(progress, "batchId"), _as_dict(observed))
+            observed_all = _field(progress, "observedMetrics") or {}
+            observed = observed_all.get(QUALITY_OBSERVATION)
+            if observed is not None and _field(progress, "batchId") not in batches:
+                metrics = _as_dict(observed)
+                days = observed_all.get(DAYS_OBSERVATION)
+                metrics["days"] = list(_as_dict(days).get("days") or []) if days is not None else []
+                batches[_field(progress, "batchId")] = metrics
         if last_batch < 0 or last_batch in batches or time.monotonic() > deadline:
             return batches
         time.sleep(0.2)
@@ -199,6 +218,15 @@ def _field(progress, name: str):
         return getattr(progress, name, None)
 
 
+def _as_date(value) -> datetime.date:
+    """A day from the progress metrics, which carry dates or ISO date text."""
+    if isinstance(value, datetime.datetime):
+        return value.date()
+    if isinstance(value, datetime.date):
+        return value
+    return datetime.date.fromisoformat(str(value)[:10])
+
+
 def _as_dict(row) -> dict:
     return row.asDict() if hasattr(row, "asDict") else dict(row)
 
