@@ -89,7 +89,11 @@ def overwrite_table(
     ensure_database(spark, database)
     create_table(spark, database, table, df.schema, comment, quality, partition_by=partition_by)
     order = spark.table(qualified(database, table)).columns
-    writer = df.select(*order).write
+    rows = df.select(*order)
+    if partition_by:
+        # Adaptive rebalancing by day: few files per day, hot days split, small ones merged.
+        rows = rows.hint("rebalance", partition_by)
+    writer = rows.write
     if not only_present_partitions:
         writer.insertInto(qualified(database, table), overwrite=True)
         return
