@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.helpers import ts
 from ticklake.operators.candles import candles, daily_summary
 from ticklake.operators.moving import moving_averages
-from ticklake.operators.quality import quality_metrics, silver_trades
+from ticklake.operators.quality import duplicate_trades, quality_metrics, silver_trades
 
 SCHEMA = "trade_id bigint, symbol string, price double, quantity double, trade_ts timestamp, is_buyer_maker boolean"
 
@@ -121,3 +121,9 @@ def test_hour_candles_roll_up_minute_candles(golden):
     s = silver_trades(golden)
     hour = candles(s, "1 hour").where(F.col("symbol") == "AAA").orderBy("minute").collect()
     assert [(r["open"], r["close"], r["trade_count"], r["volume"]) for r in hour] == [(100.0, 110.0, 7, 10.0), (120.0, 120.0, 1, 2.0)]
+
+
+def test_duplicate_trades_count_replayed_copies(spark):
+    replayed = GOLDEN + [GOLDEN[0], GOLDEN[0], GOLDEN[8], (None, "AAA", 1.0, 1.0, ts(1))]
+    got = {r["symbol"]: (r["duplicated_trades"], r["extra_rows"]) for r in duplicate_trades(silver_trades(trades_df(spark, replayed))).collect()}
+    assert got == {"AAA": (1, 2), "BBB": (1, 1)}

@@ -11,6 +11,7 @@ CASES = [
     (jobs.trade_notional, "silver_trades", False),
     (jobs.drop_invalid_trades, "valid_trades", False),
     (jobs.quality_metrics, "rule_counts", False),
+    (jobs.duplicate_trades, "duplicate_trades", False),
     (jobs.minute_candles, "minute_candles", False),
     (jobs.hourly_candles, "hourly_candles", False),
     (jobs.candle_range, "candle_ranges", False),

@@ -46,3 +46,24 @@ def quality_metrics(trades: DataFrame, rules: Mapping[str, str] = QUALITY_RULES)
 def silver_trades(typed: DataFrame, rules: Mapping[str, str] = QUALITY_RULES) -> DataFrame:
     """Typed trades to silver: add notional, drop rows failing a rule, fix the columns."""
     return drop_invalid(with_notional(typed), rules).select(*SILVER_COLUMNS)
+
+
+def duplicate_trades(trades: DataFrame) -> DataFrame:
+    """Per symbol, trades landed more than once: ``duplicated_trades`` and ``extra_rows``.
+
+    A trade is identified by ``(symbol, trade_id, trade_ts)``; replayed files and
+    rows written twice repeat it.  Nothing downstream deduplicates, so
+    ``extra_rows`` is how many rows the candles count beyond the first copies.
+    Trades without an id are left out.  Grouping by trade first spreads a hot
+    symbol over its many trade ids.
+    """
+    copies = (
+        trades.where(F.col("trade_id").isNotNull())
+        .groupBy("symbol", "trade_id", "trade_ts")
+        .agg(F.count(F.lit(1)).alias("_copies"))
+        .where(F.col("_copies") > 1)
+    )
+    return copies.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("duplicated_trades"),
+        F.sum(F.col("_copies") - 1).cast("bigint").alias("extra_rows"),
+    )

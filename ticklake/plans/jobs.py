@@ -25,7 +25,7 @@ from ticklake.operators import serving as sv
 from ticklake.operators import feed as fd
 from ticklake.operators import ticks as tk
 from ticklake.operators.moving import MA_COLUMNS, moving_averages as _moving_averages
-from ticklake.operators.quality import drop_invalid, quality_metrics as _quality_metrics, silver_trades
+from ticklake.operators.quality import drop_invalid, duplicate_trades as _duplicate_trades, quality_metrics as _quality_metrics, silver_trades
 from ticklake.session import scratch_path
 from ticklake.sources import jsonl, tables as tb
 from ticklake.sources.landing import non_blank
@@ -75,6 +75,11 @@ def quality_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _quality_metrics(read_table(spark, tables_dir, "trades"))
 
 
+def duplicate_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per symbol, silver trades landed more than once and the extra rows they add."""
+    return _duplicate_trades(_silver(spark, tables_dir))
+
+
 # --- candles and daily summary ---------------------------------------------
 
 
