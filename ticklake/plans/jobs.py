@@ -28,6 +28,7 @@ from ticklake.operators.moving import MA_COLUMNS, moving_averages as _moving_ave
 from ticklake.operators.quality import drop_invalid, duplicate_trades as _duplicate_trades, quality_metrics as _quality_metrics, silver_trades
 from ticklake.session import scratch_path
 from ticklake.sources import jsonl, tables as tb
+from ticklake.sources.parquet import spread_small
 from ticklake.sources.landing import non_blank
 
 # Default symbols of the chart and verification queries: the feed's most traded pairs.
@@ -35,8 +36,15 @@ LINE_CHART_SYMBOL = "KVRUSDZ"
 CANDLE_CHART_SYMBOL = "ZEPQUSDZ"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, tables_dir: str, name: str, parse_heavy: bool = False) -> DataFrame:
+    """``<tables_dir>/<name>.parquet``.
+
+    ``parse_heavy`` marks inputs whose rows are parsed as JSON: those are spread
+    over the cores when the table is small (see ``spread_small``); cheap scans
+    are left as they are.
+    """
+    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return spread_small(df) if parse_heavy else df
 
 
 def _silver(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,7 +61,7 @@ def _daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The non-blank landed lines, as ``value``."""
-    lines = read_table(spark, tables_dir, "tick_lines")
+    lines = read_table(spark, tables_dir, "tick_lines", parse_heavy=True)
     return lines.where(non_blank(F.col("value"))).select("value")
 
 
@@ -228,7 +236,7 @@ def replay_to_landing(
     ``max_records`` to a file.  Returns the records read back, without ``ingest_time``.
     """
     landing = landing or scratch_path(spark, "replay-landing")
-    lines = read_table(spark, tables_dir, "tick_lines").where(non_blank(F.col("value")))
+    lines = read_table(spark, tables_dir, "tick_lines", parse_heavy=True).where(non_blank(F.col("value")))
     ordered = lines.orderBy("landed_at", "file_path", "line_no")
     jsonl.write_jsonl_batches(tk.normalize_ticks(ordered), landing, max_records)
     schema = "symbol string, trade_id bigint, price double, quantity double, trade_time bigint, is_buyer_maker boolean, ingest_time string"
@@ -239,12 +247,12 @@ def replay_to_landing(
 
 
 def unwrap_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
-    messages = read_table(spark, tables_dir, "feed_messages").select("msg_id", "received_at", "msg")
+    messages = read_table(spark, tables_dir, "feed_messages", parse_heavy=True).select("msg_id", "received_at", "msg")
     return fd.unwrap_envelope(messages, "msg")
 
 
 def filter_trade_events(spark: SparkSession, tables_dir: str, list_name: str = "default") -> DataFrame:
     """Trade events of the symbols on one watch list, any letter case."""
-    messages = read_table(spark, tables_dir, "feed_messages").select("msg_id", "received_at", "msg")
+    messages = read_table(spark, tables_dir, "feed_messages", parse_heavy=True).select("msg_id", "received_at", "msg")
     symbols = fd.watched_symbols(read_table(spark, tables_dir, "watchlist"), list_name)
     return fd.trade_events(messages, symbols, "msg")

@@ -1,0 +1,21 @@
+"""Reading Parquet tables for batch jobs."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_small(df: DataFrame) -> DataFrame:
+    """Spread an input that has fewer partitions than the cluster has cores.
+
+    A small table in one Parquet row group is read by one task, and per-row work
+    such as JSON parsing would then use one core.  Such an input is shuffled
+    round-robin over the default parallelism first; Catalyst still prunes
+    columns and pushes filters below the shuffle.  A large input already has
+    more splits than cores and is returned unchanged, so no shuffle is added
+    at scale.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
