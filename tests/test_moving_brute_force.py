@@ -3,6 +3,8 @@
 import random
 from decimal import ROUND_HALF_UP, Decimal
 
+from pyspark.sql import functions as F
+
 from tests.helpers import ts
 from ticklake.operators.moving import moving_averages
 
@@ -57,3 +59,22 @@ def test_since_returns_the_same_rows_for_later_days(spark):
     every = {(r["minute"]): tuple(r) for r in moving_averages(df).collect() if r["minute"].date() >= since}
     later = {(r["minute"]): tuple(r) for r in moving_averages(df, since=since).collect()}
     assert later == every
+    with_day = df.withColumn("day", F.to_date("minute"))
+    assert {(r["minute"]): tuple(r) for r in moving_averages(with_day, since=since, day_col="day").collect()} == every
+
+
+def test_since_reaches_back_over_several_sparse_days(spark):
+    rng = random.Random(5)
+    for per_day in (3, 10):
+        candles = []
+        for day in range(1, 10):
+            for m in rng.sample(range(1440), per_day):
+                candles.append(("S", ts(day, m // 60, m % 60).replace(tzinfo=None), round(rng.uniform(1, 2), 4)))
+        rows = [(s, m, c, c, c, c, 1.0, c, 1) for s, m, c in candles]
+        df = spark.createDataFrame(
+            rows, "symbol string, minute timestamp, open double, high double, low double, close double, volume double, notional double, trade_count bigint"
+        ).withColumn("day", F.to_date("minute"))
+        since = ts(6).date()
+        want = {k: v for k, v in brute_force(candles).items() if k[1].date() >= since}
+        got = {(r["symbol"], r["minute"]): (r["ma_7"], r["ma_25"]) for r in moving_averages(df, since=since, day_col="day").collect()}
+        assert got == want

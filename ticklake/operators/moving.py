@@ -56,12 +56,19 @@ def moving_averages(
     periods: Sequence[int] = (7, 25),
     places: int = 2,
     since: datetime.date | None = None,
+    day_col: str | None = None,
 ) -> DataFrame:
     """``symbol, minute, close, ma_<p> for each period, volume, range`` for every candle.
 
     With ``since``, only candles on UTC days from ``since`` on are returned and
     windowed; earlier candles are read only to count and to fill the halo, so a
-    refresh after late trades re-windows just the days that can change.
+    refresh after late trades re-windows just the days that can change.  Only
+    the earlier days that hold one of the last ``lookback`` candles before
+    ``since`` (per symbol) are ranked for the halo.
+
+    ``day_col`` names a column that already holds the UTC day of ``minute``, such
+    as the partition column of a stored candle table; filters on it then prune
+    whole partitions.
     """
     periods = tuple(periods)
     lookback = max(periods) - 1
@@ -71,7 +78,7 @@ def moving_averages(
         "close",
         "volume",
         (F.col("high") - F.col("low")).alias("range"),
-        utc_day(F.col("minute")).alias("_day"),
+        (F.col(day_col) if day_col else utc_day(F.col("minute"))).alias("_day"),
         F.col("close").try_cast(EXACT_CLOSE).alias("_close_exact"),
     )
     focus = base if since is None else base.where(F.col("_day") >= F.lit(since))
@@ -89,11 +96,28 @@ def moving_averages(
     earlier = Window.partitionBy("symbol").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     days = counts.select("symbol", "_day", "_n", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
 
+    # Days whose candles can fall in a halo: with `since`, the days from `since`
+    # on and, per symbol, the latest earlier days until `lookback` candles are
+    # covered.  Found on the one-row-per-day table; the candles are then
+    # semi-joined to it instead of ranking every day of the history.
+    if since is None:
+        tail_source = base
+    else:
+        later_first = Window.partitionBy("symbol").orderBy(F.desc("_day")).rowsBetween(Window.unboundedPreceding, -1)
+        reach = (
+            days.where(F.col("_day") < F.lit(since))
+            .select("symbol", "_day", F.coalesce(F.sum("_n").over(later_first), F.lit(0)).alias("_between"))
+            .where(F.col("_between") < lookback)
+            .select("symbol", "_day")
+        )
+        wanted = reach.unionByName(days.where(F.col("_day") >= F.lit(since)).select("symbol", "_day"))
+        tail_source = base.join(wanted, ["symbol", "_day"], "left_semi")
+
     # The last `lookback` candles of each day, numbered per symbol.  A top-k per
     # day, which Spark limits on the map side before shuffling.
     from_end = Window.partitionBy("symbol", "_day").orderBy(F.desc("minute"))
     tails = (
-        base.select("symbol", "_day", "_close_exact", F.row_number().over(from_end).alias("_back_pos"))
+        tail_source.select("symbol", "_day", "_close_exact", F.row_number().over(from_end).alias("_back_pos"))
         .where(F.col("_back_pos") <= lookback)
         .join(days, ["symbol", "_day"])
         .select("symbol", (F.col("_before") + F.col("_n") - F.col("_back_pos") + 1).alias("_seq"), "_close_exact")

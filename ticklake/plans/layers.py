@@ -195,7 +195,7 @@ def rebuild_batch_layers(
     stored_all = spark.table(tb.qualified(database, "silver_ohlc_1m"))
     stored = stored_all.where(F.col("day").isin(touched)).drop("day")
     tb.store_layer(daily_summary(stored), database, "gold_daily_summary", only_present_days=True)
-    averages = moving_averages(stored_all.drop("day"), since=touched[0])
+    averages = moving_averages(stored_all, since=touched[0], day_col="day")
     tb.store_layer(averages, database, "gold_moving_avgs", only_present_days=True)
 
 

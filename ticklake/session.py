@@ -20,9 +20,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     except Exception:
         root = None
     if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        try:
+            context = spark.sparkContext
+            root = context.getConf().get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+        except Exception:
+            root = None
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"

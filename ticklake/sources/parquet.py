@@ -15,7 +15,12 @@ def spread_small(df: DataFrame) -> DataFrame:
     more splits than cores and is returned unchanged, so no shuffle is added
     at scale.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
+    try:
+        parallelism = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # No partition count without the classic API (e.g. Spark Connect): leave the input alone.
+        return df
+    if partitions < parallelism:
         return df.repartition(parallelism)
     return df
