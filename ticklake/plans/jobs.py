@@ -108,6 +108,11 @@ def daily_summary(spark: SparkSession, tables_dir: str, database: str = "ticklak
     return tb.scan_table(spark, database, "gold_daily_summary").select(*cd.DAILY_COLUMNS)
 
 
+def daily_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily summary computed from the trades, without storing it."""
+    return _daily(spark, tables_dir)
+
+
 def daily_ohlcv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cd.daily_ohlcv(_daily(spark, tables_dir))
 
