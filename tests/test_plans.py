@@ -53,3 +53,20 @@ def test_moving_average_windows_are_per_symbol_day(spark, data_dir):
     assert averages
     for first, second in averages:
         assert first.startswith("symbol#") and second.startswith("_day#")
+
+
+def test_incremental_reads_prune_day_partitions(spark, data_dir, scratch):
+    import datetime
+    import uuid
+
+    from ticklake.sources import tables as tb
+
+    db = f"p_{uuid.uuid4().hex[:8]}"
+    tb.ensure_database(spark, db, f"{scratch}/wh")
+    trades = spark.read.parquet(f"{data_dir}/sf0.001/trades.parquet")
+    tb.store_layer(candles(silver_trades(trades)), db, "silver_ohlc_1m")
+    stored = spark.table(f"{db}.silver_ohlc_1m")
+    since = datetime.date(2026, 3, 15)
+    text = formatted(moving_averages(stored, since=since, day_col="day"))
+    pruned = [line for line in text.splitlines() if "PartitionFilters" in line and "day" in line and "2026-03-15" in line]
+    assert pruned, "the windowed branch should read only days from `since`"
