@@ -148,3 +148,32 @@ def test_field_inference_folds_new_files_into_kept_state(spark, scratch, landing
     second = dict(infer_landing_fields(spark, landing, ckpt).collect())
     assert second["t"] == "mixed" and second["price"] == "integer"
     assert dict(infer_landing_fields(spark, landing, ckpt).collect()) == second
+
+
+def test_days_of_a_run_whose_rebuild_failed_are_rebuilt_next_time(spark, scratch, landing, monkeypatch):
+    db = f"x_{uuid.uuid4().hex[:8]}"
+    tb.ensure_database(spark, db, os.path.join(scratch, "wh"))
+    state = os.path.join(scratch, "state")
+    land(landing, "a.json", FILE_A)
+    layers.refresh(spark, landing, state, db)
+    land(landing, "b.json", FILE_B)
+
+    def broken(*args, **kwargs):
+        raise RuntimeError("made-up failure for the test")
+
+    monkeypatch.setattr(layers, "rebuild_batch_layers", broken)
+    with pytest.raises(RuntimeError):
+        layers.refresh(spark, landing, state, db)
+    monkeypatch.undo()
+    layers.refresh(spark, landing, state, db)
+
+    whole_db, whole_landing = f"y_{uuid.uuid4().hex[:8]}", os.path.join(scratch, "whole")
+    os.makedirs(whole_landing)
+    tb.ensure_database(spark, whole_db, os.path.join(scratch, "wh2"))
+    land(whole_landing, "a.json", FILE_A)
+    land(whole_landing, "b.json", FILE_B)
+    layers.refresh(spark, whole_landing, os.path.join(scratch, "state2"), whole_db)
+    for table in ("silver_ohlc_1m", "gold_daily_summary", "gold_moving_avgs"):
+        got = sorted(map(tuple, spark.table(f"{db}.{table}").collect()))
+        want = sorted(map(tuple, spark.table(f"{whole_db}.{table}").collect()))
+        assert got == want, table

@@ -23,9 +23,11 @@ the map side (``WindowGroupLimit``) before their shuffles, and the day counts
 are a pre-aggregated count, so only step 1 moves every candle.  The input is
 read once per branch: pass stored or checkpointed candles.
 
-Means are exact: closes are averaged as decimals and rounded half away from zero,
-so a half-cent tie always rounds up.  A NaN or infinite close has no decimal
-value and drops out of its frames.
+Means are exact: each close is taken at its shortest decimal text (the price as
+quoted, e.g. 61273.74), the closes are summed and divided as decimals, and the
+mean is rounded half away from zero, so a half-cent tie always rounds up, with
+no binary floating-point error in between.  A NaN or infinite close has no
+decimal value and drops out of its frames.
 """
 
 from __future__ import annotations

@@ -57,6 +57,7 @@ from ticklake.streaming.ingest import bronze_records, drain_silver, drain_to_tab
 
 GENERATION = "ticklake.generation"
 QUALITY_LOG = "silver_quality_log"
+REFRESH_LOG = "layer_refresh_log"
 
 BRONZE_SCHEMA = StructType(
     [
@@ -77,6 +78,14 @@ SILVER_SCHEMA = StructType(
         StructField("trade_day", DateType()),
     ]
 )
+REFRESH_LOG_SCHEMA = StructType(
+    [
+        StructField("run_id", StringType()),
+        StructField("day", DateType()),
+        StructField("state", StringType()),
+        StructField("logged_at", TimestampType()),
+    ]
+)
 QUALITY_LOG_SCHEMA = StructType(
     [
         StructField("run_id", StringType()),
@@ -199,6 +208,29 @@ def rebuild_batch_layers(
     tb.store_layer(averages, database, "gold_moving_avgs", only_present_days=True)
 
 
+def _log_table(spark: SparkSession, database: str) -> str:
+    tb.create_table(
+        spark, database, REFRESH_LOG, REFRESH_LOG_SCHEMA, "Days each refresh ingested, and which runs were rebuilt.", "silver"
+    )
+    return tb.qualified(database, REFRESH_LOG)
+
+
+def _log(spark: SparkSession, database: str, rows: list) -> None:
+    if rows:
+        spark.createDataFrame(rows, "run_id string, day date, state string").select(
+            "run_id", "day", "state", F.current_timestamp().alias("logged_at")
+        ).write.insertInto(_log_table(spark, database))
+
+
+def _pending(spark: SparkSession, database: str) -> tuple[set, set]:
+    """Runs whose ingested days were not rebuilt yet, and those days (a small set)."""
+    log = spark.table(_log_table(spark, database))
+    rebuilt = log.where(F.col("state") == "rebuilt").select("run_id")
+    waiting = log.where(F.col("state") == "ingested").join(rebuilt, "run_id", "left_anti")
+    rows = waiting.select("run_id", "day").distinct().collect()
+    return {r["run_id"] for r in rows}, {r["day"] for r in rows if r["day"] is not None}
+
+
 def refresh(
     spark: SparkSession,
     landing: str,
@@ -208,10 +240,18 @@ def refresh(
     rules: Mapping[str, str] = QUALITY_RULES,
     max_files_per_trigger: int | None = None,
 ) -> RefreshResult:
-    """Bring all five layer tables up to date; ``full=True`` rebuilds them from every landed file."""
+    """Bring all five layer tables up to date; ``full=True`` rebuilds them from every landed file.
+
+    The days a run ingests are logged before the batch tables are rebuilt, and
+    the run is marked rebuilt only afterwards, so a refresh that fails between
+    the two leaves its days pending and the next refresh rebuilds them too.
+    """
     result = ingest(spark, landing, state_dir, database, full, rules, max_files_per_trigger)
+    _log(spark, database, [(result.run_id, d, "ingested") for d in sorted(result.days)])
+    runs, days = _pending(spark, database)
     missing = any(not spark.catalog.tableExists(f"{database}.{t}") for t in BATCH_TABLES)
-    rebuild_batch_layers(spark, database, days=None if (full or missing) else result.days)
+    rebuild_batch_layers(spark, database, days=None if (full or missing) else days | result.days)
+    _log(spark, database, [(run, None, "rebuilt") for run in sorted(runs | {result.run_id})])
     return result
 
 
