@@ -14,7 +14,9 @@ A refresh runs, in this order:
    averages, and a run reads only the days it can change.  All tables are
    partitioned by UTC day (``trade_day`` for silver, ``day`` for the others),
    and only the recomputed days are replaced.  A full refresh, or a run whose
-   batch tables do not exist yet, rebuilds everything.
+   batch tables do not exist yet, rebuilds everything.  ``layer_refresh_log``
+   records the days each run ingested and marks the run rebuilt afterwards;
+   days of runs not marked are rebuilt by the next refresh.
 
 Nothing deduplicates, so a replayed file counts again, and any split of the
 landing into runs gives the same tables as one run.
