@@ -156,7 +156,11 @@ def latest_per_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ma_series(spark: SparkSession, tables_dir: str, symbol: str = LINE_CHART_SYMBOL) -> DataFrame:
-    return sv.ma_series(_moving_averages(_minute_candles(spark, tables_dir)), symbol)
+    """One symbol's closes and averages.  A symbol's averages need only its own
+    candles, so those are built once (the symbol filter reaches the trades scan)
+    and checkpointed before the averages read them in several branches."""
+    own = _minute_candles(spark, tables_dir).where(F.col("symbol") == F.lit(symbol)).checkpoint(eager=True)
+    return sv.ma_series(_moving_averages(own), symbol)
 
 
 def candle_series(spark: SparkSession, tables_dir: str, symbol: str = CANDLE_CHART_SYMBOL) -> DataFrame:
