@@ -127,3 +127,14 @@ def test_duplicate_trades_count_replayed_copies(spark):
     replayed = GOLDEN + [GOLDEN[0], GOLDEN[0], GOLDEN[8], (None, "AAA", 1.0, 1.0, ts(1))]
     got = {r["symbol"]: (r["duplicated_trades"], r["extra_rows"]) for r in duplicate_trades(silver_trades(trades_df(spark, replayed))).collect()}
     assert got == {"AAA": (1, 2), "BBB": (1, 1)}
+
+
+def test_volume_total_keeps_days_beyond_the_decimal_range(spark):
+    from ticklake.operators.serving import volume_by_symbol
+
+    daily = spark.createDataFrame(
+        [("AAA", 1.005, 1), ("AAA", 2.0, 2), ("BBB", 3e30, 1), ("BBB", 1.0, 2), ("CCC", float("nan"), 1), ("CCC", 1.0, 2)],
+        "symbol string, day_volume double, day int",
+    )
+    got = {r["symbol"]: r["total_volume"] for r in volume_by_symbol(daily).collect()}
+    assert got["AAA"] == 3.01 and got["BBB"] == 3e30 and got["CCC"] != got["CCC"]

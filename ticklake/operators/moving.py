@@ -26,8 +26,8 @@ read once per branch: pass stored or checkpointed candles.
 Means are exact: each close is taken at its shortest decimal text (the price as
 quoted, e.g. 61273.74), the closes are summed and divided as decimals, and the
 mean is rounded half away from zero, so a half-cent tie always rounds up, with
-no binary floating-point error in between.  A NaN or infinite close has no
-decimal value and drops out of its frames.
+no binary floating-point error in between.  A NaN or infinite close, or one of
+magnitude 1e17 or more, has no decimal value and drops out of its frames.
 """
 
 from __future__ import annotations
@@ -43,6 +43,9 @@ from ticklake.functions.timecols import utc_day
 MA_COLUMNS = ["symbol", "minute", "close", "ma_7", "ma_25", "volume", "range"]
 
 EXACT_CLOSE = "decimal(38,18)"
+# Closes of at least this size have no exact decimal value here, so a frame sum of
+# up to a few hundred of them cannot overflow the decimal's 20 integer digits.
+EXACT_LIMIT = 1e17
 
 
 def _averages(frame_window, periods: Sequence[int], places: int) -> list:
@@ -81,7 +84,7 @@ def moving_averages(
         "volume",
         (F.col("high") - F.col("low")).alias("range"),
         (F.col(day_col) if day_col else utc_day(F.col("minute"))).alias("_day"),
-        F.col("close").try_cast(EXACT_CLOSE).alias("_close_exact"),
+        F.when(F.abs(F.col("close")) < F.lit(EXACT_LIMIT), F.col("close").try_cast(EXACT_CLOSE)).alias("_close_exact"),
     )
     focus = base if since is None else base.where(F.col("_day") >= F.lit(since))
     in_day = Window.partitionBy("symbol", "_day").orderBy("minute")
