@@ -138,3 +138,23 @@ def test_volume_total_keeps_days_beyond_the_decimal_range(spark):
     )
     got = {r["symbol"]: r["total_volume"] for r in volume_by_symbol(daily).collect()}
     assert got["AAA"] == 3.01 and got["BBB"] == 3e30 and got["CCC"] != got["CCC"]
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, golden):
+    def run():
+        c = candles(silver_trades(golden))
+        return (
+            sorted(map(tuple, daily_summary(c).collect())),
+            sorted(map(tuple, moving_averages(c).collect())),
+            sorted(map(tuple, candles(silver_trades(golden), "1 hour").collect())),
+        )
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        in_utc = run()
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        elsewhere = run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert elsewhere == in_utc
