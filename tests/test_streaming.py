@@ -177,3 +177,35 @@ def test_days_of_a_run_whose_rebuild_failed_are_rebuilt_next_time(spark, scratch
         got = sorted(map(tuple, spark.table(f"{db}.{table}").collect()))
         want = sorted(map(tuple, spark.table(f"{whole_db}.{table}").collect()))
         assert got == want, table
+
+
+def test_refresh_that_failed_before_silver_resumes_exactly_once(spark, scratch, landing, monkeypatch):
+    db = f"z_{uuid.uuid4().hex[:8]}"
+    tb.ensure_database(spark, db, os.path.join(scratch, "wh"))
+    state = os.path.join(scratch, "state")
+    land(landing, "a.json", FILE_A)
+    layers.refresh(spark, landing, state, db)
+    land(landing, "b.json", FILE_B)
+    land(landing, "c.json", FILE_C)
+
+    def broken(*args, **kwargs):
+        raise RuntimeError("made-up failure for the test")
+
+    monkeypatch.setattr(layers, "drain_silver", broken)
+    with pytest.raises(RuntimeError):
+        layers.refresh(spark, landing, state, db)
+    monkeypatch.undo()
+    assert spark.table(f"{db}.bronze_ticks").count() == 3 + 4 + 2
+    layers.refresh(spark, landing, state, db)
+    layers.refresh(spark, landing, state, db)
+
+    whole_db, whole_landing = f"w_{uuid.uuid4().hex[:8]}", os.path.join(scratch, "whole")
+    os.makedirs(whole_landing)
+    tb.ensure_database(spark, whole_db, os.path.join(scratch, "wh2"))
+    for name, lines in (("a.json", FILE_A), ("b.json", FILE_B), ("c.json", FILE_C)):
+        land(whole_landing, name, lines)
+    layers.refresh(spark, whole_landing, os.path.join(scratch, "state2"), whole_db)
+    for table in ("silver_trades", "silver_ohlc_1m", "gold_daily_summary", "gold_moving_avgs"):
+        got = sorted(map(tuple, spark.table(f"{db}.{table}").collect()))
+        want = sorted(map(tuple, spark.table(f"{whole_db}.{table}").collect()))
+        assert got == want, table
