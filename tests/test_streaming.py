@@ -209,3 +209,14 @@ def test_refresh_that_failed_before_silver_resumes_exactly_once(spark, scratch,
         got = sorted(map(tuple, spark.table(f"{db}.{table}").collect()))
         want = sorted(map(tuple, spark.table(f"{whole_db}.{table}").collect()))
         assert got == want, table
+
+
+def test_command_line_refresh(spark, scratch, landing, capsys):
+    from ticklake.__main__ import main
+
+    land(landing, "a.json", FILE_A)
+    db = f"c_{uuid.uuid4().hex[:8]}"
+    tb.ensure_database(spark, db, os.path.join(scratch, "wh"))
+    assert main(["refresh", "--landing", landing, "--state", os.path.join(scratch, "state"), "--database", db]) == 0
+    assert "valid_price" in capsys.readouterr().out
+    assert spark.table(f"{db}.gold_daily_summary").count() == 2
