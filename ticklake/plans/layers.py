@@ -134,6 +134,16 @@ def _stream_table(
     )
 
 
+def _register_new_days(spark: SparkSession, table: str) -> None:
+    """Make day partitions the stream wrote known to the catalog, then drop cached file listings.
+
+    The streaming file sink writes partition folders without telling a catalog
+    that tracks partitions; recovering them lists only the day folders.
+    """
+    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    spark.catalog.refreshTable(table)
+
+
 @dataclass
 class RefreshResult:
     database: str
@@ -170,7 +180,7 @@ def ingest(
     drain_to_table(bronze_records(spark, landing, max_files_per_trigger), bronze.name, bronze.checkpoint)
     spark.catalog.refreshTable(bronze.name)
     counts = drain_silver(spark, bronze.name, silver.name, silver.checkpoint, rules, max_files_per_trigger)
-    spark.catalog.refreshTable(silver.name)
+    _register_new_days(spark, silver.name)
 
     tb.create_table(spark, database, QUALITY_LOG, QUALITY_LOG_SCHEMA, "Rule counts per silver micro-batch.", "silver")
     if counts.rows:
@@ -274,7 +284,7 @@ def rebuild_silver(
         raise ValueError(f"{bronze} does not exist; ingest the landing folder first")
     silver = _stream_table(spark, database, state_dir, "silver_trades", SILVER_SCHEMA, fresh=True)
     counts = drain_silver(spark, bronze, silver.name, silver.checkpoint, rules)
-    spark.catalog.refreshTable(silver.name)
+    _register_new_days(spark, silver.name)
     tb.create_table(spark, database, QUALITY_LOG, QUALITY_LOG_SCHEMA, "Rule counts per silver micro-batch.", "silver")
     if counts.rows:
         counts.to_df(spark).write.insertInto(tb.qualified(database, QUALITY_LOG))
