@@ -220,3 +220,24 @@ def test_command_line_refresh(spark, scratch, landing, capsys):
     assert main(["refresh", "--landing", landing, "--state", os.path.join(scratch, "state"), "--database", db]) == 0
     assert "valid_price" in capsys.readouterr().out
     assert spark.table(f"{db}.gold_daily_summary").count() == 2
+
+
+def test_rules_give_the_same_rows_on_a_stream(spark, scratch, data_dir):
+    from ticklake.operators.quality import drop_invalid
+
+    trades = spark.read.parquet(f"{data_dir}/odd/trades.parquet")
+    folder = os.path.join(scratch, "trades")
+    trades.write.parquet(folder)
+    name = f"valid_{uuid.uuid4().hex[:8]}"
+    query = (
+        drop_invalid(spark.readStream.schema(trades.schema).parquet(folder))
+        .writeStream.format("memory")
+        .queryName(name)
+        .option("checkpointLocation", os.path.join(scratch, "ckpt"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    streamed = sorted(map(str, spark.table(name).collect()))
+    assert streamed == sorted(map(str, drop_invalid(trades).collect()))
+    assert len(streamed) < trades.count()
