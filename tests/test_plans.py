@@ -70,3 +70,9 @@ def test_incremental_reads_prune_day_partitions(spark, data_dir, scratch):
     text = formatted(moving_averages(stored, since=since, day_col="day"))
     pruned = [line for line in text.splitlines() if "PartitionFilters" in line and "day" in line and "2026-03-15" in line]
     assert pruned, "the windowed branch should read only days from `since`"
+
+
+def test_feed_messages_are_parsed_once(spark, data_dir):
+    df = jobs.filter_trade_events(spark, f"{data_dir}/sf0.001")
+    text = plan(df)
+    assert text.count("parseJson(") == 1
