@@ -114,22 +114,27 @@ def daily_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_ohlcv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily open, high, low, close, volume and trade count per symbol, from the minute candles."""
     return cd.daily_ohlcv(_daily(spark, tables_dir))
 
 
 def daily_vwap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Volume-weighted average price per symbol and UTC day: summed notional over summed volume."""
     return cd.daily_vwap(_daily(spark, tables_dir))
 
 
 def daily_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sample standard deviation of each symbol-day's minute closes (NULL for one candle)."""
     return cd.daily_volatility(_daily(spark, tables_dir))
 
 
 def daily_return(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open-to-close change of each symbol-day in percent, to 4 places."""
     return cd.daily_return(_daily(spark, tables_dir))
 
 
 def candle_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """High minus low of every one-minute candle, unrounded."""
     return cd.candle_range(_minute_candles(spark, tables_dir))
 
 
@@ -152,6 +157,7 @@ def moving_averages(spark: SparkSession, tables_dir: str, database: str = "tickl
 
 
 def latest_per_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each symbol's most recent daily row: day, close, return, volume and VWAP."""
     return sv.latest_per_symbol(_daily(spark, tables_dir))
 
 
@@ -164,18 +170,22 @@ def ma_series(spark: SparkSession, tables_dir: str, symbol: str = LINE_CHART_SYM
 
 
 def candle_series(spark: SparkSession, tables_dir: str, symbol: str = CANDLE_CHART_SYMBOL) -> DataFrame:
+    """One symbol's one-minute candles in minute order, for a candlestick chart."""
     return sv.candle_series(_minute_candles(spark, tables_dir), symbol)
 
 
 def volume_by_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All-time traded volume per symbol to 2 places, largest first."""
     return sv.volume_by_symbol(_daily(spark, tables_dir))
 
 
 def volatility_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every symbol-day by minute-close volatility to 4 places, highest first, one-candle days last."""
     return sv.volatility_ranking(_daily(spark, tables_dir))
 
 
 def first_candles(spark: SparkSession, tables_dir: str, symbol: str = LINE_CHART_SYMBOL, count: int = 20) -> DataFrame:
+    """One symbol's earliest ``count`` one-minute candles with every candle column."""
     return sv.first_candles(_minute_candles(spark, tables_dir), symbol, count)
 
 
@@ -204,10 +214,12 @@ def count_by_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def order_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All trades in event-time order: trade time, symbol, trade id, NULL first."""
     return tk.order_ticks(read_table(spark, tables_dir, "trades"))
 
 
 def encode_wire_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every trade as one compact wire-format JSON tick."""
     return tk.encode_wire_ticks(read_table(spark, tables_dir, "trades"))
 
 
@@ -256,6 +268,7 @@ def replay_to_landing(
 
 
 def unwrap_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each feed message's payload: its data member when present and not null, else the message."""
     messages = read_table(spark, tables_dir, "feed_messages", parse_heavy=True).select("msg_id", "received_at", "msg")
     return fd.unwrap_envelope(messages, "msg")
 
