@@ -22,9 +22,11 @@ def main(argv: list[str] | None = None) -> int:
     refresh = commands.add_parser("refresh", help="bring the five layer tables up to date")
     refresh.add_argument("--landing", required=True, help="folder where JSON-lines tick files land")
     refresh.add_argument("--state", required=True, help="shared folder for streaming tables and checkpoints")
-    refresh.add_argument("--database", default="ticklake")
+    refresh.add_argument("--database", default="ticklake", help="database of the layer tables, created if absent")
     refresh.add_argument("--full", action="store_true", help="rebuild everything from all landed files")
-    refresh.add_argument("--max-files-per-trigger", type=int, default=None)
+    refresh.add_argument(
+        "--max-files-per-trigger", type=int, default=None, help="bound on landed files per micro-batch (default: all pending)"
+    )
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName("ticklake-refresh").getOrCreate()
