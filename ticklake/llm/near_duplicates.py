@@ -6,11 +6,12 @@ its shingle keys are dealt into bins by their leading bits and each bin keeps it
 smallest key; an empty bin takes the value of the first filled bin in an order fixed per
 bin, the same for all documents.  Bands of the signature name buckets.
 
-Within a bucket only stars are compared, never all pairs: a centre with the others.
-Members that the centre does not reach get further centres, until every bucket lies in
-one component or no two members of different components are left uncompared.  So the
-components are those of all links that share a bucket.  Each candidate is confirmed on
-the full shingle sets.
+Large buckets are compared by stars, one member with each of the others, never in all
+pairs; the member differs from bucket to bucket, and a document lies in many.  Where a large
+bucket still holds several components afterwards, its members are dealt into finer buckets
+and compared again, until similar ones meet in small buckets, which are compared in full.
+So the pairs grow with the documents, not with the square of a group.  Each candidate is
+confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -28,8 +29,10 @@ from ticklake.llm.graph import components
 from ticklake.llm.staging import stored
 from ticklake.llm.words import mix, shingles, words
 
-# Up to this many candidate rows are sent to every executor instead of shuffling the texts.
-FEW_ROWS = 20_000
+# Buckets with up to this many classes are compared in full, larger ones by stars.
+SMALL = 8
+# Turns of comparing, each over finer buckets.
+TURNS = 3
 # Documents compared with one centre in one task.
 BLOCK = 500
 
@@ -120,8 +123,6 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame, width: in
         pairs.select("centre", "block", F.col("centre").alias("class"), F.lit(0)).distinct()
     )
     wanted = stored(wanted.join(classes.select("class", "doc_id", "text_key"), "class"), "candidates")
-    if wanted.count() <= FEW_ROWS:
-        wanted = F.broadcast(wanted)
     same_row = texts["doc_id"].eqNullSafe(wanted["doc_id"]) & (texts["text_key"] == wanted["text_key"])
     sent = texts.join(wanted, same_row).select("centre", "block", "part", "class", "text")
 
@@ -148,33 +149,46 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame, width: in
     )
 
 
-def _links(classes: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame | None:
-    """Confirmed links between classes that connect all that share a bucket and are similar."""
-    buckets = classes.select(F.explode("buckets").alias("bucket"), "class", "doc_id")
-    shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members = stored(buckets.join(shared, "bucket").withColumn("label", F.col("class")), "buckets")
-    links, centres_per_bucket = None, 1
-    while True:
-        # A bucket stays open while its members lie in different components.
-        opened = members.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("bucket")
-        members = members.join(opened, "bucket")
-        part = F.pmod(F.xxhash64("class", F.lit(centres_per_bucket)), F.lit(centres_per_bucket))
-        first = F.min(F.struct("doc_id", "class", "label"))
-        centres = members.groupBy("bucket", part.alias("part")).agg(first.alias("first")).select("bucket", F.col("first.class").alias("centre"), F.col("first.label").alias("centre_label"))
-        pairs = members.join(centres, "bucket").where("label != centre_label").select("centre", "class")
-        # Compared with all others, a centre is done; only the rest can still miss a link.
-        rest = members.join(centres.select("bucket", F.col("centre").alias("class")), ["bucket", "class"], "left_anti")
-        one_way = pairs.select(F.least("centre", "class").alias("x"), F.greatest("centre", "class").alias("y"), "centre", "class")
-        pairs = stored(one_way.groupBy("x", "y").agg(F.min(F.struct("centre", "class")).alias("p")).select("p.*"), "pairs")
-        if pairs.isEmpty():
-            return links
+def _candidates(members: DataFrame, turn: int) -> DataFrame:
+    """Pairs to compare among members (``bucket``, ``class``, ``label``) with different labels.
+
+    A small bucket gives all its pairs.  A larger one gives a star: one member, picked
+    anew in every bucket, with each of the others.
+    """
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("bucket", "class", F.lit(turn)), "class", "label")).alias("centre"))
+    small = members.join(sizes.where(F.col("n").between(2, SMALL)).select("bucket"), "bucket")
+    other = small.select("bucket", F.col("class").alias("other"), F.col("label").alias("other_label"))
+    pairs = small.join(other, "bucket").where("class < other AND label != other_label").select(F.col("class").alias("x"), F.col("other").alias("y"))
+    stars = members.join(sizes.where(F.col("n") > SMALL).select("bucket", "centre"), "bucket").where(F.col("label") != F.col("centre.label"))
+    centre = F.col("centre.class")
+    # The centre stays in front, so that one text serves all its comparisons.
+    both = pairs.select(F.col("x").alias("centre"), F.col("y").alias("class")).union(stars.select(centre, "class"))
+    each = both.groupBy(F.least("centre", "class").alias("x"), F.greatest("centre", "class").alias("y"))
+    return each.agg(F.min(F.struct("centre", "class")).alias("pair")).select("pair.*")
+
+
+def _links(classes: DataFrame, texts: DataFrame, width: int, percent: int, bands: int) -> DataFrame:
+    """Confirmed links that connect the classes of each group."""
+    links, labels, open_ = None, None, classes.select("class", "buckets")
+    for turn in range(1, TURNS + 1):
+        # Each turn joins one more band to the key, so buckets get finer.
+        keys = F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), lambda i: F.xxhash64(i, *(F.get("buckets", (i + step) % bands) for step in range(turn))))
+        members = open_.select("class", F.explode(keys).alias("bucket"))
+        members = members.withColumn("label", F.col("class")) if labels is None else members.join(labels, "class", "left").select("class", "bucket", F.coalesce("component", "class").alias("label"))
+        members = stored(members, "buckets")
+        pairs = stored(_candidates(members, turn), "pairs")
         found = stored(_confirmed(pairs, classes, texts, width, percent), "links")
         links = found if links is None else links.union(found)
-        labels = components(links).withColumnRenamed("node", "class")
-        members = stored(
-            rest.drop("label").join(labels, "class", "left").select("bucket", "class", "doc_id", F.coalesce("component", "class").alias("label")), "buckets"
-        )
-        centres_per_bucket *= 4
+        labels = stored(components(links).withColumnRenamed("node", "class"), "labels")
+        if turn == TURNS:
+            break
+        # Members of large buckets that still hold several components go on.
+        now = members.join(labels, "class", "left").select("class", "bucket", F.coalesce("component", "class").alias("label"))
+        mixed = now.groupBy("bucket").agg(F.count("*").alias("n"), F.min("label").alias("low"), F.max("label").alias("high")).where((F.col("n") > SMALL) & (F.col("low") != F.col("high")))
+        open_ = stored(classes.select("class", "buckets").join(now.join(mixed, "bucket").select("class").distinct(), "class", "left_semi"), "open")
+        if open_.isEmpty():
+            break
+    return labels
 
 
 def near_duplicate_groups(
@@ -205,13 +219,10 @@ def near_duplicate_groups(
         signed.where("class IS NOT NULL").groupBy("class").agg(F.min(by_id).alias("least"), F.first("buckets").alias("buckets")).select("class", "least", "least.doc_id", "least.text_key", "buckets"),
         "classes",
     )
-    links = _links(classes, keyed(docs, id_column, text_column), shingle_words, percent)
-    groups = classes.select("class", "least")
-    if links is not None:
-        grouped = groups.join(components(links).withColumnRenamed("node", "class"), "class")
-        heads = grouped.groupBy("component").agg(F.min("least").alias("head"))
-        linked = grouped.join(heads, "component").select("class", "head")
-        groups = groups.join(linked, "class", "left").select("class", F.coalesce("head", "least").alias("least"))
+    labels = _links(classes, keyed(docs, id_column, text_column), shingle_words, percent, bands)
+    grouped = classes.select("class", "least").join(labels, "class", "left").withColumn("component", F.coalesce("component", "class"))
+    heads = grouped.groupBy("component").agg(F.min("least").alias("head"))
+    groups = grouped.join(heads, "component").select("class", F.col("head").alias("least"))
     own = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
     return signed.join(groups, "class", "left").select(
         "doc_id",
