@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticklake.llm.extraction import extract_main_text
 from ticklake.llm.near_duplicates import near_duplicate_groups
+from ticklake.llm.neighbours import nearest_neighbours
 from ticklake.llm.packing import pack, token_pieces
 from ticklake.llm.quality import fit_quality_model, with_quality_score
 from ticklake.llm.secrets import CERTAIN, find_secrets
@@ -54,3 +56,14 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = fit_quality_model(docs, labels, trainable=~held_out)
     scored = with_quality_score(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), F.col("quality_score").alias("score"), (F.col("quality_score") >= 0.5).cast("int").alias("predicted"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    texts = extract_main_text(spark.read.parquet(f"{tables_dir}/pages.parquet"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth vector id."""
+    return nearest_neighbours(spark.read.parquet(f"{tables_dir}/embeddings.parquet"), is_query="vec_id % 20 = 0", k=20)
