@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticklake.llm.decontamination import benchmark_leaks
 from ticklake.llm.extraction import extract_main_text
 from ticklake.llm.near_duplicates import near_duplicate_groups
 from ticklake.llm.neighbours import nearest_neighbours
@@ -67,3 +68,9 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest other vectors of every twentieth vector id."""
     return nearest_neighbours(spark.read.parquet(f"{tables_dir}/embeddings.parquet"), is_query="vec_id % 20 = 0", k=20)
+
+
+def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, as it is or with other numbers, names or units."""
+    docs, benchmark = (spark.read.parquet(f"{tables_dir}/{name}.parquet") for name in ("documents", "benchmark"))
+    return benchmark_leaks(docs, benchmark)
