@@ -10,6 +10,7 @@ from ticklake.llm.extraction import extract_main_text
 from ticklake.llm.near_duplicates import near_duplicate_groups
 from ticklake.llm.neighbours import nearest_neighbours
 from ticklake.llm.packing import pack, token_pieces
+from ticklake.llm.passages import repeated_passages
 from ticklake.llm.quality import fit_quality_model, with_quality_score
 from ticklake.llm.secrets import CERTAIN, find_secrets
 from ticklake.llm.sharding import shuffle_into_shards
@@ -74,3 +75,8 @@ def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, as it is or with other numbers, names or units."""
     docs, benchmark = (spark.read.parquet(f"{tables_dir}/{name}.parquet") for name in ("documents", "benchmark"))
     return benchmark_leaks(docs, benchmark)
+
+
+def repeated_document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words or more that recur, exactly or nearly, in another document."""
+    return repeated_passages(spark.read.parquet(f"{tables_dir}/documents.parquet"))
