@@ -78,3 +78,13 @@ def test_since_reaches_back_over_several_sparse_days(spark):
         want = {k: v for k, v in brute_force(candles).items() if k[1].date() >= since}
         got = {(r["symbol"], r["minute"]): (r["ma_7"], r["ma_25"]) for r in moving_averages(df, since=since, day_col="day").collect()}
         assert got == want
+
+
+def test_closes_too_large_for_decimals_are_averaged(spark):
+    closes = [2e17, 4e17, 6e17, 1.5]
+    rows = [("S", ts(1, 23, 58 + i).replace(tzinfo=None) if i < 2 else ts(2, 0, i).replace(tzinfo=None), c, c, c, c, 1.0, c, 1) for i, c in enumerate(closes)]
+    df = spark.createDataFrame(
+        rows, "symbol string, minute timestamp, open double, high double, low double, close double, volume double, notional double, trade_count bigint"
+    )
+    got = [r["ma_7"] for r in moving_averages(df).orderBy("minute").collect()]
+    assert got == [2e17, 3e17, 4e17, (12e17 + 1.5) / 4]

@@ -179,6 +179,40 @@ def test_days_of_a_run_whose_rebuild_failed_are_rebuilt_next_time(spark, scratch
         assert got == want, table
 
 
+def test_refresh_that_failed_right_after_silver_and_a_rebuild_with_stricter_rules(spark, scratch, landing, monkeypatch):
+    db = f"v_{uuid.uuid4().hex[:8]}"
+    tb.ensure_database(spark, db, os.path.join(scratch, "wh"))
+    state = os.path.join(scratch, "state")
+    land(landing, "a.json", FILE_A)
+    layers.refresh(spark, landing, state, db)
+    land(landing, "b.json", FILE_B)
+    drain = layers.drain_silver
+
+    def drained_then_broken(*args, **kwargs):
+        drain(*args, **kwargs)
+        raise RuntimeError("made-up failure for the test")
+
+    monkeypatch.setattr(layers, "drain_silver", drained_then_broken)
+    with pytest.raises(RuntimeError):
+        layers.refresh(spark, landing, state, db)
+    monkeypatch.undo()
+
+    def counted():
+        timed = spark.table(f"{db}.silver_trades").where("trade_ts IS NOT NULL").count()
+        columns = {"silver_ohlc_1m": "trade_count", "gold_daily_summary": "day_trade_count"}
+        sums = [spark.table(f"{db}.{t}").agg({c: "sum"}).first()[0] for t, c in columns.items()]
+        return timed, *sums
+
+    layers.refresh(spark, landing, state, db)
+    timed, in_candles, in_days = counted()
+    assert timed == in_candles == in_days
+    dearest = spark.table(f"{db}.silver_trades").agg({"price": "max"}).first()[0]
+    layers.rebuild_silver(spark, state, db, {"only_dearest": f"price >= {dearest}"})
+    layers.refresh(spark, landing, state, db)
+    fewer, in_candles, in_days = counted()
+    assert 0 < fewer < timed and fewer == in_candles == in_days
+
+
 def test_refresh_that_failed_before_silver_resumes_exactly_once(spark, scratch, landing, monkeypatch):
     db = f"z_{uuid.uuid4().hex[:8]}"
     tb.ensure_database(spark, db, os.path.join(scratch, "wh"))

@@ -160,3 +160,10 @@ def test_fixed_point_text_in_spark_matches_exact_decimal_rounding(spark):
         quantum = decimal.Decimal(1).scaleb(-places)
         want = [_fixed_text(v, quantum) for v in values]
         assert got == want
+
+
+def test_text_after_the_record_and_program_number_forms_are_rejected(spark):
+    lines = ['{"s":"A","t":1} trailing', '{"s":"A","t":1} {"s":"B","t":2}', '{"s":"A","p":"1.5d","q":"0x1p3"}', ' {"s":"A","p":"1.5e1","q":"NaN"} ']
+    rows = tk.parse_trades(spark.createDataFrame([(x,) for x in lines], "value string"), "value").select("symbol", "trade_id", "price", "quantity").collect()
+    assert [tuple(r) for r in rows[:3]] == [(None,) * 4, (None,) * 4, ("A", None, None, None)]
+    assert rows[3]["price"] == 15.0 and rows[3]["quantity"] != rows[3]["quantity"]

@@ -38,8 +38,12 @@ RECORD = "_record"
 
 
 def parsed(text: Column) -> Column:
-    """The record as a VARIANT; NULL when the text is not valid JSON."""
-    return F.try_parse_json(text)
+    """The record as a VARIANT; NULL when the text is not one valid JSON value.
+
+    The parser stops after the first value and would accept text behind it, so the
+    record is parsed as the member of an object, where nothing may follow it.
+    """
+    return F.try_variant_get(F.try_parse_json(F.concat(F.lit('{"r":'), text, F.lit("}"))), "$.r", "variant")
 
 
 def with_record(df: DataFrame, text_col: str) -> DataFrame:
@@ -85,7 +89,9 @@ def _double_member(record_sql: str, key: str) -> str:
     k = _kind_expr(m)
     return (
         f"CASE WHEN {_is_number_kind(k)} THEN try_variant_get({m}, '$', 'double') "
-        f"WHEN {k} = 'STRING' THEN try_cast(variant_get({m}, '$', 'string') AS DOUBLE) END"
+        # A cast would also take hexadecimal numbers and Java's type suffixes.
+        f"WHEN {k} = 'STRING' AND NOT variant_get({m}, '$', 'string') RLIKE '[xX]|[0-9.][dDfF][ ]*$' "
+        f"THEN try_cast(variant_get({m}, '$', 'string') AS DOUBLE) END"
     )
 
 

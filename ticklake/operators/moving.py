@@ -26,8 +26,9 @@ read once per branch: pass stored or checkpointed candles.
 Means are exact: each close is taken at its shortest decimal text (the price as
 quoted, e.g. 61273.74), the closes are summed and divided as decimals, and the
 mean is rounded half away from zero, so a half-cent tie always rounds up, with
-no binary floating-point error in between.  A NaN or infinite close, or one of
-magnitude 1e17 or more, has no decimal value and drops out of its frames.
+no binary floating-point error in between.  A frame that holds a close
+of magnitude 1e17 or more, which has no such decimal value, is averaged in doubles.
+A NaN or infinite close drops out of its frames.
 """
 
 from __future__ import annotations
@@ -52,7 +53,10 @@ def _averages(frame_window, periods: Sequence[int], places: int) -> list:
     cols = []
     for p in periods:
         w = frame_window.rowsBetween(1 - p, Window.currentRow)
-        cols.append(F.round(F.avg("_close_exact").over(w), places).cast("double").alias(f"ma_{p}"))
+        exact = F.round(F.avg("_close_exact").over(w), places).cast("double")
+        huge = F.count("_close_huge").over(w)
+        total = F.coalesce(F.sum("_close_exact").over(w).cast("double"), F.lit(0.0)) + F.sum("_close_huge").over(w)
+        cols.append(F.when(huge > 0, total / (huge + F.count("_close_exact").over(w))).otherwise(exact).alias(f"ma_{p}"))
     return cols
 
 
@@ -85,6 +89,7 @@ def moving_averages(
         (F.col("high") - F.col("low")).alias("range"),
         (F.col(day_col) if day_col else utc_day(F.col("minute"))).alias("_day"),
         F.when(F.abs(F.col("close")) < F.lit(EXACT_LIMIT), F.col("close").try_cast(EXACT_CLOSE)).alias("_close_exact"),
+        F.when((F.abs(F.col("close")) >= F.lit(EXACT_LIMIT)) & (F.abs(F.col("close")) < float("inf")), F.col("close")).alias("_close_huge"),
     )
     focus = base if since is None else base.where(F.col("_day") >= F.lit(since))
     in_day = Window.partitionBy("symbol", "_day").orderBy("minute")
@@ -122,10 +127,10 @@ def moving_averages(
     # day, which Spark limits on the map side before shuffling.
     from_end = Window.partitionBy("symbol", "_day").orderBy(F.desc("minute"))
     tails = (
-        tail_source.select("symbol", "_day", "_close_exact", F.row_number().over(from_end).alias("_back_pos"))
+        tail_source.select("symbol", "_day", "_close_exact", "_close_huge", F.row_number().over(from_end).alias("_back_pos"))
         .where(F.col("_back_pos") <= lookback)
         .join(days, ["symbol", "_day"])
-        .select("symbol", (F.col("_before") + F.col("_n") - F.col("_back_pos") + 1).alias("_seq"), "_close_exact")
+        .select("symbol", (F.col("_before") + F.col("_n") - F.col("_back_pos") + 1).alias("_seq"), "_close_exact", "_close_huge")
     )
     # For each day, the numbers of the `lookback` candles just before it.
     focus_days = days if since is None else days.where(F.col("_day") >= F.lit(since))
@@ -144,6 +149,7 @@ def moving_averages(
         F.lit(None).cast("double").alias("volume"),
         F.lit(None).cast("double").alias("range"),
         "_close_exact",
+        "_close_huge",
         F.lit(False).alias("_head"),
     )
     heads = (
@@ -158,6 +164,7 @@ def moving_averages(
             "volume",
             "range",
             "_close_exact",
+            "_close_huge",
             F.lit(True).alias("_head"),
         )
     )

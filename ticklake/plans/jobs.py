@@ -28,7 +28,6 @@ from ticklake.operators.moving import MA_COLUMNS, moving_averages as _moving_ave
 from ticklake.operators.quality import drop_invalid, duplicate_trades as _duplicate_trades, quality_metrics as _quality_metrics, silver_trades
 from ticklake.session import scratch_path
 from ticklake.sources import jsonl, tables as tb
-from ticklake.sources.parquet import spread_small
 from ticklake.sources.landing import non_blank
 
 # Default symbols of the chart and verification queries: the feed's most traded pairs.
@@ -36,15 +35,9 @@ LINE_CHART_SYMBOL = "KVRUSDZ"
 CANDLE_CHART_SYMBOL = "ZEPQUSDZ"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, parse_heavy: bool = False) -> DataFrame:
-    """``<tables_dir>/<name>.parquet``.
-
-    ``parse_heavy`` marks inputs whose rows are parsed as JSON: those are spread
-    over the cores when the table is small (see ``spread_small``); cheap scans
-    are left as they are.
-    """
-    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-    return spread_small(df) if parse_heavy else df
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """``<tables_dir>/<name>.parquet``."""
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
 def _silver(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,7 +54,7 @@ def _daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The non-blank landed lines, as ``value``."""
-    lines = read_table(spark, tables_dir, "tick_lines", parse_heavy=True)
+    lines = read_table(spark, tables_dir, "tick_lines")
     return lines.where(non_blank(F.col("value"))).select("value")
 
 
@@ -91,7 +84,7 @@ def duplicate_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- candles and daily summary ---------------------------------------------
 
 
-def minute_candles(spark: SparkSession, tables_dir: str, database: str = "ticklake") -> DataFrame:
+def minute_candles(spark: SparkSession, tables_dir: str, database: str = "ticklake_jobs") -> DataFrame:
     """One-minute OHLCV candles of the silver trades, stored as ``silver_ohlc_1m``."""
     tb.store_layer(_minute_candles(spark, tables_dir), database, "silver_ohlc_1m")
     return tb.scan_table(spark, database, "silver_ohlc_1m").select(*cd.CANDLE_COLUMNS)
@@ -102,7 +95,7 @@ def hourly_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cd.candles(_silver(spark, tables_dir), "1 hour")
 
 
-def daily_summary(spark: SparkSession, tables_dir: str, database: str = "ticklake") -> DataFrame:
+def daily_summary(spark: SparkSession, tables_dir: str, database: str = "ticklake_jobs") -> DataFrame:
     """Per symbol and UTC day, from the minute candles; stored as ``gold_daily_summary``."""
     tb.store_layer(_daily(spark, tables_dir), database, "gold_daily_summary")
     return tb.scan_table(spark, database, "gold_daily_summary").select(*cd.DAILY_COLUMNS)
@@ -147,7 +140,7 @@ def _checkpointed_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _minute_candles(spark, tables_dir).checkpoint(eager=True)
 
 
-def moving_averages(spark: SparkSession, tables_dir: str, database: str = "ticklake") -> DataFrame:
+def moving_averages(spark: SparkSession, tables_dir: str, database: str = "ticklake_jobs") -> DataFrame:
     """7- and 25-candle moving averages of the minute closes, stored as ``gold_moving_avgs``."""
     tb.store_layer(_moving_averages(_checkpointed_candles(spark, tables_dir)), database, "gold_moving_avgs")
     return tb.scan_table(spark, database, "gold_moving_avgs").select(*MA_COLUMNS)
@@ -189,7 +182,7 @@ def first_candles(spark: SparkSession, tables_dir: str, symbol: str = LINE_CHART
     return sv.first_candles(_minute_candles(spark, tables_dir), symbol, count)
 
 
-def scan_table(spark: SparkSession, tables_dir: str, database: str = "ticklake", table: str = "trades") -> DataFrame:
+def scan_table(spark: SparkSession, tables_dir: str, database: str = "ticklake_jobs", table: str = "trades") -> DataFrame:
     """Store ``trades`` as a named table, then read the whole table back by its name."""
     tb.overwrite_table(read_table(spark, tables_dir, "trades"), database, table, "Trade ticks as landed.", "bronze")
     return tb.scan_table(spark, database, table)
@@ -257,7 +250,7 @@ def replay_to_landing(
     ``max_records`` to a file.  Returns the records read back, without ``ingest_time``.
     """
     landing = landing or scratch_path(spark, "replay-landing")
-    lines = read_table(spark, tables_dir, "tick_lines", parse_heavy=True).where(non_blank(F.col("value")))
+    lines = read_table(spark, tables_dir, "tick_lines").where(non_blank(F.col("value")))
     ordered = lines.orderBy("landed_at", "file_path", "line_no")
     jsonl.write_jsonl_batches(tk.normalize_ticks(ordered), landing, max_records)
     schema = "symbol string, trade_id bigint, price double, quantity double, trade_time bigint, is_buyer_maker boolean, ingest_time string"
@@ -269,12 +262,12 @@ def replay_to_landing(
 
 def unwrap_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each feed message's payload: its data member when present and not null, else the message."""
-    messages = read_table(spark, tables_dir, "feed_messages", parse_heavy=True).select("msg_id", "received_at", "msg")
+    messages = read_table(spark, tables_dir, "feed_messages").select("msg_id", "received_at", "msg")
     return fd.unwrap_envelope(messages, "msg")
 
 
 def filter_trade_events(spark: SparkSession, tables_dir: str, list_name: str = "default") -> DataFrame:
     """Trade events of the symbols on one watch list, any letter case."""
-    messages = read_table(spark, tables_dir, "feed_messages", parse_heavy=True).select("msg_id", "received_at", "msg")
+    messages = read_table(spark, tables_dir, "feed_messages").select("msg_id", "received_at", "msg")
     symbols = fd.watched_symbols(read_table(spark, tables_dir, "watchlist"), list_name)
     return fd.trade_events(messages, symbols, "msg")

@@ -58,6 +58,7 @@ from ticklake.sources import tables as tb
 from ticklake.streaming.ingest import bronze_records, drain_silver, drain_to_table
 
 GENERATION = "ticklake.generation"
+BUILT_FROM = "ticklake.built_from"
 QUALITY_LOG = "silver_quality_log"
 REFRESH_LOG = "layer_refresh_log"
 
@@ -243,6 +244,23 @@ def _pending(spark: SparkSession, database: str) -> tuple[set, set]:
     return {r["run_id"] for r in rows}, {r["day"] for r in rows if r["day"] is not None}
 
 
+def _stale_days(spark: SparkSession, database: str) -> set | None:
+    """UTC days whose candles do not count all of silver's trades; None if all must be rebuilt.
+
+    Found from the stored tables, so that days are never lost when a run fails after
+    silver was committed.  Candles built from an earlier generation of silver, or missing
+    tables, make every day stale.
+    """
+    if any(not spark.catalog.tableExists(f"{database}.{t}") for t in BATCH_TABLES):
+        return None
+    if tb.table_property(spark, database, BATCH_TABLES[-1], BUILT_FROM) != tb.table_property(spark, database, "silver_trades", GENERATION):
+        return None
+    landed = spark.table(tb.qualified(database, "silver_trades")).where("trade_day IS NOT NULL").groupBy(F.col("trade_day").alias("day")).agg(F.count("*").alias("landed"))
+    counted = spark.table(tb.qualified(database, "silver_ohlc_1m")).groupBy("day").agg(F.sum("trade_count").alias("counted"))
+    stale = landed.join(counted, "day", "left").where("NOT landed <=> counted")
+    return {row["day"] for row in stale.select("day").collect()}
+
+
 def refresh(
     spark: SparkSession,
     landing: str,
@@ -254,15 +272,18 @@ def refresh(
 ) -> RefreshResult:
     """Bring all five layer tables up to date; ``full=True`` rebuilds them from every landed file.
 
-    The days a run ingests are logged before the batch tables are rebuilt, and
-    the run is marked rebuilt only afterwards, so a refresh that fails between
-    the two leaves its days pending and the next refresh rebuilds them too.
+    The days to rebuild are those whose candles lag behind silver, whichever run
+    brought their trades.  They are logged before the batch tables are rebuilt, and
+    the run is marked rebuilt only afterwards, so a refresh that fails anywhere
+    leaves nothing behind that the next one does not rebuild.
     """
     result = ingest(spark, landing, state_dir, database, full, rules, max_files_per_trigger)
-    _log(spark, database, [(result.run_id, d, "ingested") for d in sorted(result.days)])
+    stale = None if full else _stale_days(spark, database)
+    _log(spark, database, [(result.run_id, d, "ingested") for d in sorted(result.days | (stale or set()))])
     runs, days = _pending(spark, database)
-    missing = any(not spark.catalog.tableExists(f"{database}.{t}") for t in BATCH_TABLES)
-    rebuild_batch_layers(spark, database, days=None if (full or missing) else days | result.days)
+    rebuild_batch_layers(spark, database, days=None if stale is None else days | result.days | stale)
+    generation = tb.table_property(spark, database, "silver_trades", GENERATION)
+    spark.sql(f"ALTER TABLE {tb.qualified(database, BATCH_TABLES[-1])} SET TBLPROPERTIES ('{BUILT_FROM}' = '{generation}')")
     _log(spark, database, [(run, None, "rebuilt") for run in sorted(runs | {result.run_id})])
     return result
 

@@ -16,7 +16,6 @@ from __future__ import annotations
 import datetime
 import threading
 import time
-import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -189,11 +188,12 @@ def _gather(query: StreamingQuery, collector: _Collector, wait_seconds: float =
     """Observed counts per batch id of this run, from the progress history and the listener.
 
     Progress events reach listeners asynchronously, so the listener may lag the
-    query's end; the query's own recent progress fills the gap.
+    query's end; the query's own recent progress fills the gap.  Every batch with
+    input must be accounted for; if one is still missing in the end, that is an error.
     """
     run = str(query.runId)
     history = [p for p in query.recentProgress if _field(p, "numInputRows")]
-    last_batch = _field(history[-1], "batchId") if history else -1
+    expected = {_field(p, "batchId") for p in history}
     deadline = time.monotonic() + wait_seconds
     while True:
         with collector.lock:
@@ -206,8 +206,10 @@ def _gather(query: StreamingQuery, collector: _Collector, wait_seconds: float =
                 days = observed_all.get(DAYS_OBSERVATION)
                 metrics["days"] = list(_as_dict(days).get("days") or []) if days is not None else []
                 batches[_field(progress, "batchId")] = metrics
-        if last_batch < 0 or last_batch in batches or time.monotonic() > deadline:
+        if expected <= batches.keys():
             return batches
+        if time.monotonic() > deadline:
+            raise RuntimeError(f"no rule counts arrived for micro-batches {sorted(expected - batches.keys())}")
         time.sleep(0.2)
 
 
@@ -229,7 +231,3 @@ def _as_date(value) -> datetime.date:
 
 def _as_dict(row) -> dict:
     return row.asDict() if hasattr(row, "asDict") else dict(row)
-
-
-def new_run_id() -> str:
-    return uuid.uuid4().hex
