@@ -112,6 +112,12 @@ def test_packed_ids_are_those_of_the_tokenizer_and_leave_no_gaps(spark):
     assert packing.pack(packing.token_pieces(documents(spark, []))).count() == 0
 
 
+def test_a_million_spaces_are_encoded():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    assert packing.encode(" " * 1_000_000, path)[:2].tolist() == packing.encode(" " * 1_000, path)[:2].tolist()
+    assert len(packing.encode("a" + " " * 1_000_000, path)) > 1
+
+
 def test_neighbours_match_brute_force_and_copies_tie_by_id(spark):
     rng = np.random.default_rng(5)
     centres = rng.normal(size=(12, 16))

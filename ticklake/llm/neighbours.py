@@ -103,9 +103,13 @@ def _best(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
     ids, right, found = rows["vec_id"].to_numpy(), _matrix(rows["vector"]), []
     for begin in range(0, len(queries), 500):
         some = queries.iloc[begin : begin + 500]
-        scores = _matrix(some["vector"]) @ right.T
-        order = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-        found.append(pd.DataFrame({"query": np.repeat(some["query"].to_numpy(), order.shape[1]), "vec_id": ids[order].ravel(), "score": np.take_along_axis(scores, order, 1).ravel()}))
+        left = _matrix(some["vector"])
+        order = np.argsort(-(left @ right.T), axis=1, kind="stable")[:, : 2 * k]
+        # A matrix product may round equal pairs differently; summed one by one, ties are exact.
+        scores = np.stack([(right[own] * vector).sum(axis=1) for vector, own in zip(left, order)])
+        best = np.lexsort((order, -scores), axis=1)[:, :k]
+        order, scores = np.take_along_axis(order, best, 1), np.take_along_axis(scores, best, 1)
+        found.append(pd.DataFrame({"query": np.repeat(some["query"].to_numpy(), order.shape[1]), "vec_id": ids[order].ravel(), "score": scores.ravel()}))
     return pd.concat(found)
 
 

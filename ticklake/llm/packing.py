@@ -116,6 +116,23 @@ def _encoder(path: str):
     return tiktoken.Encoding("byte_bpe", pat_str=pattern, mergeable_ranks=ranks, special_tokens={"<|endoftext|>": len(ranks)})
 
 
+@lru_cache(maxsize=1)
+def _patient_encoder(path: str):
+    """The same vocabulary from its ``.json`` file: slower, but for runs of white space of any length."""
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(os.path.splitext(path)[0] + ".json")
+
+
+def encode(text: str, path: str) -> np.ndarray:
+    """The ids of a whole text."""
+    try:
+        return _encoder(path).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        # The fast encoder's pattern matching gives up on about a million spaces in a row.
+        return np.array(_patient_encoder(path).encode(text, add_special_tokens=False).ids)
+
+
 def token_pieces(
     docs: DataFrame,
     id_column: str = "doc_id",
@@ -129,18 +146,19 @@ def token_pieces(
 
     Every piece but a document's first is ``capacity`` ids long.  A null text counts as
     empty and still has its end id.  ``ranks_file`` is a tiktoken rank file that every
-    executor can read, by default the 50k byte-level one in ``$TOKENIZER_DIR``.
+    executor can read, by default the 50k byte-level one in ``$TOKENIZER_DIR``; the same
+    vocabulary as ``.json`` lies beside it.
 
     Returns ``doc_id, piece, start, length, ids_crc32`` (over little-endian unsigned
     32-bit ids) and, unless ``with_ids`` is false, ``ids``.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).encode_to_numpy
+        path = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
         for batch in batches:
             rows, pieces, starts, lengths, sums, kept = [], [], [], [], [], []
             for row, text in enumerate(batch.column(1)):
-                ids = np.append(encode(text.as_py() or "", allowed_special="all"), end_id).astype("<u4")
+                ids = np.append(encode(text.as_py() or "", path), end_id).astype("<u4")
                 cuts = [0, *range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)]
                 for piece, (start, end) in enumerate(zip(cuts, cuts[1:])):
                     rows.append(row)
