@@ -156,7 +156,9 @@ def _candidates(members: DataFrame, turn: int) -> DataFrame:
     anew in every bucket, with each of the others.
     """
     sizes = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("bucket", "class", F.lit(turn)), "class", "label")).alias("centre"))
-    small = members.join(sizes.where(F.col("n").between(2, SMALL)).select("bucket"), "bucket")
+    # Stored, so that joins with it shuffle both sides and Spark can split a very common bucket.
+    sizes = stored(sizes.where("n > 1"), "sizes")
+    small = members.join(sizes.where(F.col("n") <= SMALL).select("bucket"), "bucket")
     other = small.select("bucket", F.col("class").alias("other"), F.col("label").alias("other_label"))
     pairs = small.join(other, "bucket").where("class < other AND label != other_label").select(F.col("class").alias("x"), F.col("other").alias("y"))
     stars = members.join(sizes.where(F.col("n") > SMALL).select("bucket", "centre"), "bucket").where(F.col("label") != F.col("centre.label"))
