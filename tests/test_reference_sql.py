@@ -12,6 +12,8 @@ CASES = [
     (jobs.drop_invalid_trades, "valid_trades", False),
     (jobs.quality_metrics, "rule_counts", False),
     (jobs.duplicate_trades, "duplicate_trades", False),
+    (jobs.rejected_records, "rejected_records", False),
+    (jobs.deduplicated_candles, "deduplicated_candles", False),
     (jobs.minute_candles, "minute_candles", False),
     (jobs.hourly_candles, "hourly_candles", False),
     (jobs.candle_range, "candle_ranges", False),

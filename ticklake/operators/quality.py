@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -67,3 +67,26 @@ def duplicate_trades(trades: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("duplicated_trades"),
         F.sum(F.col("_copies") - 1).cast("bigint").alias("extra_rows"),
     )
+
+
+def without_copies(trades: DataFrame) -> DataFrame:
+    """Each trade once, however often it landed.
+
+    Rows equal in ``(symbol, trade_id, trade_ts)`` are copies of one trade.  If they
+    differ, the one ingested first counts, then the smallest ``source_file``, price and
+    quantity.  Trades without an id are never copies.  Copies are pre-aggregated before
+    the shuffle, which spreads a hot symbol over its many trade ids.
+    """
+    key, rest = ["symbol", "trade_id", "trade_ts"], ["ingest_ts", "source_file", "price", "quantity"]
+    first = trades.where(F.col("trade_id").isNotNull()).groupBy(*key).agg(F.min(F.struct(*rest)).alias("_first"))
+    unnamed = trades.where(F.col("trade_id").isNull())
+    return first.select(*key, "_first.*").unionByName(unnamed.select(*key, *rest))
+
+
+def rejected(typed: DataFrame, keep: Sequence[str], rules: Mapping[str, str] = QUALITY_RULES) -> DataFrame:
+    """Columns ``keep`` and ``failed_rules`` of the rows that fail at least one rule.
+
+    The names come in the order of ``rules``; a rule that is NULL fails.
+    """
+    failed = F.array_compact(F.array(*(F.when(~passes(predicate), F.lit(name)) for name, predicate in rules.items())))
+    return typed.withColumn("failed_rules", failed).where(~passes_all(rules)).select(*keep, "failed_rules")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,13 +16,15 @@ TRADE_COLUMNS = ["symbol", "trade_id", "price", "quantity", "trade_ts", "is_buye
 NORMALIZED_COLUMNS = ["symbol", "trade_id", "price", "quantity", "trade_time", "is_buyer_maker", "ingest_time"]
 
 
-def parse_trades(records: DataFrame, text_col: str = "value") -> DataFrame:
+def parse_trades(records: DataFrame, text_col: str = "value", keep: Sequence[str] = ()) -> DataFrame:
     """Type landed records of either shape into trades, one row per record.
 
     Keys ``e``, ``E``, ``M`` and any unknown keys are dropped, as is lineage.
-    A record that is not a JSON object gives NULL in every column.
+    A record that is not a JSON object gives NULL in every column.  Columns of
+    ``records`` named in ``keep`` come first, unchanged.
     """
     return tf.with_record(records, text_col).select(
+        *keep,
         tf.symbol().alias("symbol"),
         tf.trade_id().alias("trade_id"),
         tf.price().alias("price"),

@@ -25,7 +25,7 @@ from ticklake.operators import serving as sv
 from ticklake.operators import feed as fd
 from ticklake.operators import ticks as tk
 from ticklake.operators.moving import MA_COLUMNS, moving_averages as _moving_averages
-from ticklake.operators.quality import drop_invalid, duplicate_trades as _duplicate_trades, quality_metrics as _quality_metrics, silver_trades
+from ticklake.operators.quality import drop_invalid, duplicate_trades as _duplicate_trades, quality_metrics as _quality_metrics, rejected, silver_trades, without_copies
 from ticklake.session import scratch_path
 from ticklake.sources import jsonl, tables as tb
 from ticklake.sources.landing import non_blank
@@ -81,6 +81,18 @@ def duplicate_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _duplicate_trades(_silver(spark, tables_dir))
 
 
+def rejected_records(spark: SparkSession, tables_dir: str, database: str = "ticklake_jobs") -> DataFrame:
+    """Landed lines that fail a quality rule, with their origin, raw text and the rules they fail.
+
+    Stored as ``rejected_records``, for inspection and repair.
+    """
+    origin = ["file_path", "line_no", "value"]
+    lines = read_table(spark, tables_dir, "tick_lines").where(non_blank(F.col("value"))).select(*origin)
+    rows = rejected(tk.parse_trades(lines, keep=origin), origin)
+    tb.overwrite_table(rows, database, "rejected_records", "Landed records that fail a quality rule, with the rules they fail.", "bronze")
+    return tb.scan_table(spark, database, "rejected_records")
+
+
 # --- candles and daily summary ---------------------------------------------
 
 
@@ -90,6 +102,12 @@ def minute_candles(spark: SparkSession, tables_dir: str, database: str = "tickla
     return tb.scan_table(spark, database, "silver_ohlc_1m").select(*cd.CANDLE_COLUMNS)
 
 
+def deduplicated_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-minute candles that count each trade once, also when its file landed again."""
+    trades = drop_invalid(read_table(spark, tables_dir, "trades")).where(F.col("trade_ts").isNotNull())
+    return cd.candles(without_copies(trades), "1 minute")
+
+
 def hourly_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The same candles at a one-hour width; ``minute`` holds the hour's start."""
     return cd.candles(_silver(spark, tables_dir), "1 hour")
