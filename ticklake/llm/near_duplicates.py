@@ -9,9 +9,10 @@ bin, the same for all documents.  Bands of the signature name buckets.
 Large buckets are compared by stars, one member with each of the others, never in all
 pairs; the member differs from bucket to bucket, and a document lies in many.  Where a large
 bucket still holds several components afterwards, its members are dealt into finer buckets
-and compared again, until similar ones meet in small buckets, which are compared in full.
-So the pairs grow with the documents, not with the square of a group.  Each candidate is
-confirmed on the full shingle sets.
+and compared again.  Members that even then share a large bucket with other components,
+such as letters written from one form, are joined exactly: two similar sets have one of
+their rarest shingles in common, so each set is looked up by those alone.  Each candidate
+is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ SMALL = 8
 TURNS = 3
 # Documents compared with one centre in one task.
 BLOCK = 500
+# Documents that tell which shingles are common.  Only the speed depends on them.
+SAMPLE = 5_000
 
 
 @lru_cache(maxsize=2)
@@ -169,28 +172,100 @@ def _candidates(members: DataFrame, turn: int) -> DataFrame:
     return each.agg(F.min(F.struct("centre", "class")).alias("pair")).select("pair.*")
 
 
+def _labelled(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """Members (``bucket``, ``class``) with the component that each belongs to so far."""
+    return members.join(labels, "class", "left").select("class", "bucket", F.coalesce("component", "class").alias("label"))
+
+
+def _mixed(members: DataFrame) -> DataFrame:
+    """Classes, with their labels, in large buckets that hold several components."""
+    mixed = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("label").alias("low"), F.max("label").alias("high")).where((F.col("n") > SMALL) & (F.col("low") != F.col("high")))
+    return members.join(mixed.select("bucket"), "bucket").select("class", "label").distinct()
+
+
+def _rare_shingles(open_: DataFrame, width: int, percent: int) -> DataFrame:
+    """The rarest shingles of each text, as many as similar sets cannot all differ in.
+
+    Any fixed order of the shingles gives the same pairs in the end; with rare ones first,
+    few texts meet that are not similar.
+    """
+
+    def every(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for keys in _distinct_sets(batch.column(0), width):
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64))], ["shingle"])
+
+    some = open_.orderBy(F.xxhash64("class")).limit(SAMPLE).select("text")
+    common = some.mapInArrow(every, "shingle bigint").groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").toArrow()
+    known, counts = common["shingle"].to_numpy().view(np.uint64), common["n"].to_numpy()
+    order = np.argsort(known)
+    known, counts = np.append(known[order], np.uint64(0)), np.append(counts[order], 0)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, keys in enumerate(_distinct_sets(batch.column(2), width)):
+                at = np.searchsorted(known[:-1], keys)
+                often = np.where(known[at] == keys, counts[at], 0)
+                size = len(keys)
+                first = np.lexsort((keys, often))[: size - -(-percent * size // 100) + 1]
+                own = pa.array(np.full(len(first), i))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys[first].view(np.int64)), batch.column(0).take(own), batch.column(1).take(own), pa.array(np.full(len(first), size)), pa.array(size - 1 - np.arange(len(first)))],
+                    ["shingle", "class", "label", "size", "after"],
+                )
+
+    return open_.select("class", "label", "text").mapInArrow(rarest, "shingle bigint, class binary, label binary, size bigint, after bigint")
+
+
+def _rare_pairs(open_: DataFrame, classes: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """All pairs of classes with different labels whose rarest shingles allow them to be similar."""
+    wanted = open_.join(classes.select("class", "doc_id", "text_key"), "class")
+    same_row = texts["doc_id"].eqNullSafe(wanted["doc_id"]) & (texts["text_key"] == wanted["text_key"])
+    rare = stored(_rare_shingles(texts.join(wanted, same_row).select("class", "label", "text"), width, percent), "rare")
+    # Members of a shingle's largest component are met by the others only, never by each other.
+    each = rare.groupBy("shingle", "label").agg(F.count("*").alias("n"))
+    shared = stored(each.groupBy("shingle").agg(F.max(F.struct("n", "label"))["label"].alias("most"), F.count("*").alias("labels")).where("labels > 1").drop("labels"), "shared")
+    few = rare.join(shared, "shingle").where("label != most")
+    other = rare.select("shingle", *(F.col(name).alias(f"other_{name}") for name in ("class", "label", "size", "after")))
+    met = few.join(other, "shingle").where(
+        (F.col("label") != F.col("other_label"))
+        & ((F.col("other_label") == F.col("most")) | (F.col("class") < F.col("other_class")))
+        & (100 * F.least("size", "other_size") >= percent * F.greatest("size", "other_size"))
+    )
+    pairs = met.groupBy(F.least("class", "other_class").alias("centre"), F.greatest("class", "other_class").alias("class")).agg(
+        # Shingles met so far and all that follow the last of them are the most that can be common.
+        (F.count("*") + F.min(F.least("after", "other_after"))).alias("most_common"),
+        F.first(F.col("size") + F.col("other_size")).alias("sizes"),
+    )
+    return pairs.where((100 + percent) * F.col("most_common") >= percent * F.col("sizes")).select("centre", "class")
+
+
 def _links(classes: DataFrame, texts: DataFrame, width: int, percent: int, bands: int) -> DataFrame:
-    """Confirmed links that connect the classes of each group."""
-    links, labels, open_ = None, None, classes.select("class", "buckets")
+    """The component of each class that is linked with another one."""
+    links, labels, first, open_ = None, None, None, classes.select("class", "buckets")
     for turn in range(1, TURNS + 1):
         # Each turn joins one more band to the key, so buckets get finer.
         keys = F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), lambda i: F.xxhash64(i, *(F.get("buckets", (i + step) % bands) for step in range(turn))))
         members = open_.select("class", F.explode(keys).alias("bucket"))
-        members = members.withColumn("label", F.col("class")) if labels is None else members.join(labels, "class", "left").select("class", "bucket", F.coalesce("component", "class").alias("label"))
-        members = stored(members, "buckets")
+        members = stored(members.withColumn("label", F.col("class")) if labels is None else _labelled(members, labels), "buckets")
+        first = first or members.drop("label")
         pairs = stored(_candidates(members, turn), "pairs")
         found = stored(_confirmed(pairs, classes, texts, width, percent), "links")
+        if turn > 1 and found.isEmpty():
+            break
         links = found if links is None else links.union(found)
         labels = stored(components(links).withColumnRenamed("node", "class"), "labels")
-        if turn == TURNS:
-            break
-        # Members of large buckets that still hold several components go on.
-        now = members.join(labels, "class", "left").select("class", "bucket", F.coalesce("component", "class").alias("label"))
-        mixed = now.groupBy("bucket").agg(F.count("*").alias("n"), F.min("label").alias("low"), F.max("label").alias("high")).where((F.col("n") > SMALL) & (F.col("low") != F.col("high")))
-        open_ = stored(classes.select("class", "buckets").join(now.join(mixed, "bucket").select("class").distinct(), "class", "left_semi"), "open")
-        if open_.isEmpty():
-            break
-    return labels
+        # Similar classes may share no finer bucket, so the first ones tell who is still open.
+        rest = stored(_mixed(_labelled(first, labels)), "open")
+        if rest.isEmpty():
+            return labels
+        open_ = classes.select("class", "buckets").join(rest, "class", "left_semi")
+    pairs = stored(_rare_pairs(rest, classes, texts, width, percent), "pairs")
+    found = stored(_confirmed(pairs, classes, texts, width, percent), "links")
+    if found.isEmpty():
+        return labels
+    links = links.union(found)
+    return stored(components(links).withColumnRenamed("node", "class"), "labels")
 
 
 def near_duplicate_groups(
