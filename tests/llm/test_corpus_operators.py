@@ -196,6 +196,13 @@ def test_leaks_are_found_with_other_names_and_numbers(spark):
     assert benchmark_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_leaks_are_found_in_other_letter_case(spark):
+    item = "Yesterday Élodie met John Smith and Mary Jones near the Old Bridge in Århus, where they sold 12 pears."
+    docs = documents(spark, [item.upper(), f"so. {item.lower()} done.", "Yesterday they sold 12 pears."])
+    benchmark = spark.createDataFrame([(5, item)], "item_id bigint, text string")
+    assert sorted(r["doc_id"] for r in benchmark_leaks(docs, benchmark).collect()) == [0, 1]
+
+
 def test_main_text_leaves_out_what_surrounds_the_article(spark):
     marked = (
         '<html><head><title>T</title><script>var t="</p>";</script></head><body><nav><ul><li>Menu</ul></nav><!-- <p>no</p> -->'

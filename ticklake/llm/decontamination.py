@@ -4,6 +4,8 @@ Texts are brought into template form: numbers, names and units become typed plac
 and punctuation and letter case go.  Windows of template words are hash-joined with those of the
 benchmark.  A document leaks an item if it holds most of the item's windows and fills the
 item's slots consistently: one value in the item stands for one value in the document.
+Names show only by their capitals, so texts are also compared in small letters, with names
+as plain words; that finds copies in other letter case.
 The benchmark is taken in blocks of bounded size, each sent to all executors.
 """
 
@@ -16,6 +18,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -91,15 +94,14 @@ class Index:
     keys: np.ndarray
     items: np.ndarray
     places: np.ndarray
-    ids: list
     template: list[np.ndarray]
     literal: list[np.ndarray]
     sizes: np.ndarray
 
 
-def _index(rows: list, width: int) -> Index:
+def _index(column, width: int) -> Index:
     keys, items, places, template, literal, sizes = [], [], [], [], [], []
-    for group in templates(pa.array([row["text"] for row in rows], pa.string()), width):
+    for group in templates(column, width):
         for text in range(len(group.bounds) - 1):
             own = slice(group.bounds[text], group.bounds[text + 1])
             at = np.flatnonzero(group.windows[own])
@@ -111,7 +113,29 @@ def _index(rows: list, width: int) -> Index:
             sizes.append(len(at))
     keys, items, places = (np.concatenate(x) if x else np.zeros(0, np.uint64) for x in (keys, items, places))
     order = np.argsort(keys, kind="stable")
-    return Index(keys[order], items[order].astype(np.int64), places[order].astype(np.int64), [row["item_id"] for row in rows], template, literal, np.array(sizes))
+    return Index(keys[order], items[order].astype(np.int64), places[order].astype(np.int64), template, literal, np.array(sizes))
+
+
+@dataclass
+class Benchmark:
+    """Items as they are and in small letters."""
+
+    ids: list
+    as_written: Index
+    small: Index
+
+
+def _small_letters(column) -> pa.Array:
+    try:
+        return pc.utf8_lower(column)
+    except pa.ArrowInvalid:
+        # Some text is not valid UTF-8.
+        return pa.array([None if text is None else text.decode("utf-8", "replace").lower() for text in column.cast(pa.binary()).to_pylist()], pa.string())
+
+
+def _benchmark(rows: list, width: int) -> Benchmark:
+    column = pa.array([row["text"] for row in rows], pa.string())
+    return Benchmark([row["item_id"] for row in rows], _index(column, width), _index(_small_letters(column), width))
 
 
 def _consistent(pairs: list[tuple[int, int]], index: Index, item: int, group: Templates, width: int) -> int:
@@ -128,9 +152,8 @@ def _consistent(pairs: list[tuple[int, int]], index: Index, item: int, group: Te
     })
 
 
-def find_leaks(column, index: Index, width: int, percent: int) -> list[tuple[int, int, int]]:
-    """Text, item and number of windows met, for each item that a text of the column leaks."""
-    found = []
+def _template_leaks(column, index: Index, width: int, percent: int) -> Iterator[tuple[int, int, int]]:
+    """Text, item and number of windows met, for each item whose windows a text holds."""
     for group in templates(column, width):
         left, right = (np.searchsorted(index.keys, group.windows, side) for side in ("left", "right"))
         met = np.flatnonzero((right > left) & (group.windows > 0))
@@ -143,16 +166,27 @@ def find_leaks(column, index: Index, width: int, percent: int) -> list[tuple[int
             if 100 * len({place for place, _ in pairs}) >= percent * index.sizes[item]:
                 number = _consistent(pairs, index, item, group, width)
                 if 100 * number >= percent * index.sizes[item]:
-                    found.append((group.first + text, item, number))
-    return found
+                    yield group.first + text, item, number
+
+
+def find_leaks(column, benchmark: Benchmark, width: int, percent: int) -> list[tuple[int, int, int, float]]:
+    """Text, item, number and share of windows met, for each item that a text of the column leaks."""
+    small = _small_letters(column)
+    found: dict[tuple[int, int], tuple[int, float]] = {}
+    for texts, index in ((column, benchmark.as_written), (small, benchmark.small)):
+        for text, item, number in _template_leaks(texts, index, width, percent):
+            share = float(number / index.sizes[item])
+            if share > found.get((text, item), (0, 0.0))[1]:
+                found[text, item] = number, share
+    return [(*pair, *met) for pair, met in found.items()]
 
 
-def _blocks(benchmark: DataFrame, width: int) -> Iterator[Index]:
+def _blocks(benchmark: DataFrame, width: int) -> Iterator[Benchmark]:
     """The benchmark's distinct texts in blocks, each read with one job."""
     items = benchmark.where("text IS NOT NULL").select("item_id", "text").distinct()
     count = -(-items.count() // BLOCK_ITEMS)
     for block in range(count):
-        yield _index(items.where(F.pmod(F.xxhash64("text"), F.lit(count)) == block).orderBy("item_id", "text").collect(), width)
+        yield _benchmark(items.where(F.pmod(F.xxhash64("text"), F.lit(count)) == block).orderBy("item_id", "text").collect(), width)
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
@@ -167,15 +201,16 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc
     schema = f"doc_id {kind}, item_id {item_kind}, n_windows bigint, share double"
     rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
 
-    def search(index: Index):
+    def search(items: Benchmark):
         def leaks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                texts, items, numbers = (list(x) for x in zip(*found)) if (found := find_leaks(batch.column(1), index, width, percent)) else ([], [], [])
+                found = find_leaks(batch.column(1), items, width, percent)
+                texts, leaked, numbers, shares = zip(*found) if found else ([], [], [], [])
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": batch.column(0).take(pa.array(texts, pa.int64())),
-                    "item_id": pa.array([index.ids[i] for i in items]) if items else pa.array([], pa.int64()),
+                    "item_id": pa.array([items.ids[i] for i in leaked]) if leaked else pa.array([], pa.int64()),
                     "n_windows": pa.array(numbers, pa.int64()),
-                    "share": pa.array([n / index.sizes[i] for n, i in zip(numbers, items)], pa.float64()),
+                    "share": pa.array(shares, pa.float64()),
                 })
 
         return leaks
@@ -188,11 +223,11 @@ def drop_leaking(docs: DataFrame, benchmark: DataFrame, text_column: str = "text
     """Keep the documents that leak no benchmark item, with all their columns."""
     place = docs.columns.index(text_column)
 
-    def search(index: Index):
+    def search(items: Benchmark):
         def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 clean = np.ones(batch.num_rows, dtype=bool)
-                clean[[text for text, _, _ in find_leaks(batch.column(place), index, width, percent)]] = False
+                clean[[text for text, *_ in find_leaks(batch.column(place), items, width, percent)]] = False
                 yield batch.filter(pa.array(clean))
 
         return keep
