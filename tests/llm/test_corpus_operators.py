@@ -203,6 +203,13 @@ def test_leaks_are_found_in_other_letter_case(spark):
     assert sorted(r["doc_id"] for r in benchmark_leaks(docs, benchmark).collect()) == [0, 1]
 
 
+def test_short_items_are_found_whole(spark):
+    docs = documents(spark, ['He asked: "What is 12 * 7?" Then he left.', "what is 12*7?", "What is 12 + 7?", "What is 12 * 77?", "What is 12", "(3 + 4) * 5 - 6 = 29", None])
+    benchmark = spark.createDataFrame([(1, "What is 12 * 7?"), (2, "3 + 4) * 5 - 6 ="), (3, " "), (4, "Left.")], "item_id bigint, text string")
+    assert {(r["doc_id"], r["item_id"]) for r in benchmark_leaks(docs, benchmark).collect()} == {(0, 1), (1, 1), (0, 4), (5, 2)}
+    assert sorted(r["doc_id"] for r in drop_leaking(docs, benchmark).collect()) == [2, 3, 4, 6]
+
+
 def test_main_text_leaves_out_what_surrounds_the_article(spark):
     marked = (
         '<html><head><title>T</title><script>var t="</p>";</script></head><body><nav><ul><li>Menu</ul></nav><!-- <p>no</p> -->'

@@ -30,6 +30,11 @@ BLOCK_ITEMS = 20_000
 # Words of a window that must be no placeholders.
 LEAST_LITERAL = 3
 
+# Opening words by which an item without such a window is looked up.
+OPENING = 4
+# Here every sign is a word of its own.
+SIGNS = np.where(CLASSES == 2, 256 + np.arange(256), CLASSES)
+
 # Unit words, recognised after a number.
 UNITS = (
     "mm cm m km inch inches foot feet yard yards mile miles mg g kg ton tons ounce ounces pound pounds lb lbs ml l litre litres liter liters gallon gallons cup cups"
@@ -118,11 +123,12 @@ def _index(column, width: int) -> Index:
 
 @dataclass
 class Benchmark:
-    """Items as they are and in small letters."""
+    """Items as they are and in small letters, and those to be found whole only."""
 
     ids: list
     as_written: Index
     small: Index
+    whole: dict[int, dict[int, list[tuple[int, np.ndarray]]]]  # by number of opening words, then by their key
 
 
 def _small_letters(column) -> pa.Array:
@@ -135,7 +141,29 @@ def _small_letters(column) -> pa.Array:
 
 def _benchmark(rows: list, width: int) -> Benchmark:
     column = pa.array([row["text"] for row in rows], pa.string())
-    return Benchmark([row["item_id"] for row in rows], _index(column, width), _index(_small_letters(column), width))
+    small = _small_letters(column)
+    forms = _index(column, width), _index(small, width)
+    whole: dict[int, dict[int, list]] = defaultdict(lambda: defaultdict(list))
+    for group in words(small, LOWER, SIGNS):
+        for text in range(len(group.bounds) - 1):
+            item, own = group.first + text, group.keys[group.bounds[text] : group.bounds[text + 1]]
+            if len(own) and not any(form.sizes[item] for form in forms):
+                opening = min(len(own), OPENING)
+                whole[opening][int(shingles(own[:opening], np.array([0, opening]), opening)[0][0])].append((item, own))
+    return Benchmark([row["item_id"] for row in rows], *forms, {opening: dict(keys) for opening, keys in whole.items()})
+
+
+def _whole_items(column, benchmark: Benchmark) -> Iterator[tuple[int, int]]:
+    """Text and item, where the text holds all words and signs of the item in a row."""
+    for group in words(column, LOWER, SIGNS) if benchmark.whole else ():
+        for opening, listed in benchmark.whole.items():
+            runs, bounds = shingles(group.keys, group.bounds, opening)
+            for run in np.flatnonzero(np.isin(runs, np.array(list(listed), dtype=np.uint64))):
+                text = int(np.searchsorted(bounds, run, "right")) - 1
+                at = group.bounds[text] + run - bounds[text]
+                for item, own in listed[int(runs[run])]:
+                    if np.array_equal(group.keys[at : min(at + len(own), group.bounds[text + 1])], own):
+                        yield group.first + text, item
 
 
 def _consistent(pairs: list[tuple[int, int]], index: Index, item: int, group: Templates, width: int) -> int:
@@ -172,7 +200,7 @@ def _template_leaks(column, index: Index, width: int, percent: int) -> Iterator[
 def find_leaks(column, benchmark: Benchmark, width: int, percent: int) -> list[tuple[int, int, int, float]]:
     """Text, item, number and share of windows met, for each item that a text of the column leaks."""
     small = _small_letters(column)
-    found: dict[tuple[int, int], tuple[int, float]] = {}
+    found = {(text, item): (1, 1.0) for text, item in _whole_items(small, benchmark)}
     for texts, index in ((column, benchmark.as_written), (small, benchmark.small)):
         for text, item, number in _template_leaks(texts, index, width, percent):
             share = float(number / index.sizes[item])
@@ -194,8 +222,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc
 
     ``percent`` of the item's windows of ``width`` template words must occur in the
     document with consistent slots; ``n_windows`` counts them and ``share`` gives their
-    part of all.  Items that are null or shorter than a window, or that have none with
-    enough plain words, are not searched for.
+    part of all.  An item shorter than a window, or without one that has enough plain words,
+    must occur whole, with all its words and signs, and counts as one window.
     """
     kind, item_kind = (t.simpleString() for t in (docs.schema[id_column].dataType, benchmark.schema["item_id"].dataType))
     schema = f"doc_id {kind}, item_id {item_kind}, n_windows bigint, share double"
