@@ -69,16 +69,10 @@ def test_near_duplicate_groups_equal_those_of_all_pairs(spark):
 
 def test_near_duplicates_are_found_among_hundreds_of_letters_from_one_form(spark):
     rng = random.Random(8)
-    form = prose(rng, 165)
-    # Made-up letters: about 0.7 alike through the form, and a few pairs above 0.8.
-    texts = [f"{form} {prose(rng, 35)}" for _ in range(600)]
-    for i in range(0, 40, 2):
-        copy = texts[i].split()
-        copy[-14] = "changed"
-        copy[20] = copy[60] = copy[100] = "changed"
-        texts[i + 1] = " ".join(copy)
-    rows = near_duplicate_groups(documents(spark, texts)).collect()
-    assert {r["doc_id"]: r["component_id"] for r in rows} == {i: i - i % 2 if i < 40 else i for i in range(600)}
+    form = prose(rng, 175)
+    # Made-up letters that share only the form: the six short ones are 0.81 alike, all others at most 0.71.
+    rows = near_duplicate_groups(documents(spark, [f"{form} {prose(rng, 20 if i < 6 else 50)}" for i in range(600)])).collect()
+    assert {r["doc_id"]: r["component_id"] for r in rows} == {i: 0 if i < 6 else i for i in range(600)}
 
 
 def test_shards_have_exact_sizes_and_the_draw_follows_its_law(spark):
