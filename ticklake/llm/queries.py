@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticklake.llm.cap_filters import near_duplicate_vectors
 from ticklake.llm.decontamination import benchmark_leaks
 from ticklake.llm.extraction import extract_main_text
+from ticklake.llm.infilling import fill_in_middle, restored_text
 from ticklake.llm.near_duplicates import near_duplicate_groups
 from ticklake.llm.neighbours import nearest_neighbours
 from ticklake.llm.packing import pack, token_pieces
@@ -80,3 +82,24 @@ def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of 50 words or more that recur, exactly or nearly, in another document."""
     return repeated_passages(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings that are linked by cosines of 0.95 or more."""
+    groups = near_duplicate_vectors(spark.read.parquet(f"{tables_dir}/embeddings.parquet"), cosine=0.95)
+    return groups.withColumn("kept", F.expr("vec_id <=> component_id AND vec_id IS NOT NULL"))
+
+
+def infilled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, with digests of it and of the text it restores."""
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    examples = fill_in_middle(docs.select("doc_id", "text"))
+    return examples.select(
+        "doc_id",
+        F.col("unit_count").alias("n"),
+        F.col("infill_form").alias("form"),
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("infill_text", 256).alias("output_sha256"),
+        F.sha2(restored_text(F.col("infill_text"), F.col("infill_form")), 256).alias("restored_sha256"),
+    )
