@@ -36,8 +36,9 @@ SMALL = 8
 TURNS = 3
 # Documents compared with one centre in one task.
 BLOCK = 500
-# Documents that tell which shingles are common.  Only the speed depends on them.
-SAMPLE = 5_000
+# Counters that tell which shingles are common; shingles share them by hash, so that their
+# number is bounded.  Only the speed depends on them.
+COUNTERS = 1 << 21
 
 
 @lru_cache(maxsize=2)
@@ -177,9 +178,15 @@ def _labelled(members: DataFrame, labels: DataFrame) -> DataFrame:
     return members.join(labels, "class", "left").select("class", "bucket", F.coalesce("component", "class").alias("label"))
 
 
+def _in_large(members: DataFrame) -> DataFrame:
+    """Members (``bucket``, ``class``) of the buckets that stars compare."""
+    large = members.groupBy("bucket").agg(F.count("*").alias("n")).where(F.col("n") > SMALL)
+    return members.join(stored(large.select("bucket"), "large"), "bucket").select("bucket", "class")
+
+
 def _mixed(members: DataFrame) -> DataFrame:
-    """Classes, with their labels, in large buckets that hold several components."""
-    mixed = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("label").alias("low"), F.max("label").alias("high")).where((F.col("n") > SMALL) & (F.col("low") != F.col("high")))
+    """Classes, with their labels, in buckets that hold several components."""
+    mixed = members.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
     return members.join(mixed.select("bucket"), "bucket").select("class", "label").distinct()
 
 
@@ -190,24 +197,25 @@ def _rare_shingles(open_: DataFrame, width: int, percent: int) -> DataFrame:
     few texts meet that are not similar.
     """
 
-    def every(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    shift = np.uint64(64 - COUNTERS.bit_length() + 1)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros(COUNTERS, dtype=np.int64)
         for batch in batches:
             for keys in _distinct_sets(batch.column(0), width):
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64))], ["shingle"])
+                np.add.at(held, keys >> shift, 1)
+        used = np.flatnonzero(held)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(held[used])], ["counter", "n"])
 
-    some = open_.orderBy(F.xxhash64("class")).limit(SAMPLE).select("text")
-    common = some.mapInArrow(every, "shingle bigint").groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").toArrow()
-    known, counts = common["shingle"].to_numpy().view(np.uint64), common["n"].to_numpy()
-    order = np.argsort(known)
-    known, counts = np.append(known[order], np.uint64(0)), np.append(counts[order], 0)
+    totals = open_.select("text").mapInArrow(count, "counter bigint, n bigint").groupBy("counter").agg(F.sum("n").alias("n")).where("n > 1").toArrow()
+    counts = np.ones(COUNTERS, dtype=np.uint32)
+    counts[totals["counter"].to_numpy()] = np.minimum(totals["n"].to_numpy(), (1 << 32) - 1)
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, keys in enumerate(_distinct_sets(batch.column(2), width)):
-                at = np.searchsorted(known[:-1], keys)
-                often = np.where(known[at] == keys, counts[at], 0)
                 size = len(keys)
-                first = np.lexsort((keys, often))[: size - -(-percent * size // 100) + 1]
+                first = np.lexsort((keys, counts[keys >> shift]))[: size - -(-percent * size // 100) + 1]
                 own = pa.array(np.full(len(first), i))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(keys[first].view(np.int64)), batch.column(0).take(own), batch.column(1).take(own), pa.array(np.full(len(first), size)), pa.array(size - 1 - np.arange(len(first)))],
@@ -219,7 +227,8 @@ def _rare_shingles(open_: DataFrame, width: int, percent: int) -> DataFrame:
 
 def _rare_pairs(open_: DataFrame, classes: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """All pairs of classes with different labels whose rarest shingles allow them to be similar."""
-    wanted = open_.join(classes.select("class", "doc_id", "text_key"), "class")
+    # Stored, so that Spark knows its size before it decides how to join the texts.
+    wanted = stored(open_.join(classes.select("class", "doc_id", "text_key"), "class"), "wanted")
     same_row = texts["doc_id"].eqNullSafe(wanted["doc_id"]) & (texts["text_key"] == wanted["text_key"])
     rare = stored(_rare_shingles(texts.join(wanted, same_row).select("class", "label", "text"), width, percent), "rare")
     # Members of a shingle's largest component are met by the others only, never by each other.
@@ -230,7 +239,8 @@ def _rare_pairs(open_: DataFrame, classes: DataFrame, texts: DataFrame, width: i
     met = few.join(other, "shingle").where(
         (F.col("label") != F.col("other_label"))
         & ((F.col("other_label") == F.col("most")) | (F.col("class") < F.col("other_class")))
-        & (100 * F.least("size", "other_size") >= percent * F.greatest("size", "other_size"))
+        # The first shingle in common has all the others after it in both texts.
+        & ((100 + percent) * (F.least("after", "other_after") + 1) >= percent * (F.col("size") + F.col("other_size")))
     )
     pairs = met.groupBy(F.least("class", "other_class").alias("centre"), F.greatest("class", "other_class").alias("class")).agg(
         # Shingles met so far and all that follow the last of them are the most that can be common.
@@ -248,7 +258,7 @@ def _links(classes: DataFrame, texts: DataFrame, width: int, percent: int, bands
         keys = F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), lambda i: F.xxhash64(i, *(F.get("buckets", (i + step) % bands) for step in range(turn))))
         members = open_.select("class", F.explode(keys).alias("bucket"))
         members = stored(members.withColumn("label", F.col("class")) if labels is None else _labelled(members, labels), "buckets")
-        first = first or members.drop("label")
+        first = first or stored(_in_large(members), "first")
         pairs = stored(_candidates(members, turn), "pairs")
         found = stored(_confirmed(pairs, classes, texts, width, percent), "links")
         if turn > 1 and found.isEmpty():
