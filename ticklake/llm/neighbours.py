@@ -3,7 +3,8 @@
 The tree is fitted on a bounded sample; every vector is then filed under a leaf.  A query
 walks the tree best branch first, through a priority queue, and visits as many leaves as
 calibration queries needed to find the wanted share of their true neighbours.  Queries and
-leaves meet in a join, so no task sees more than one block of a leaf at a time.
+leaves meet in a join: neighbouring leaves share a cell, a query travels once to each cell
+it visits, and large cells and their queries are split into blocks.
 """
 
 from __future__ import annotations
@@ -24,8 +25,10 @@ FIT_ROWS = 20_000
 CALIBRATION_QUERIES = 200
 BRANCHES = 8
 LEAF_ROWS = 150
-# Vectors of one leaf that one task compares.
+# Vectors, and queries, that are compared with each other at a time.
 BLOCK_ROWS = 5_000
+# Queries that are sent on their way at a time.
+ROUTED_ROWS = 250
 
 
 @dataclass
@@ -96,21 +99,28 @@ def _matrix(column) -> np.ndarray:
 
 
 def _best(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
-    """The ``k`` rows nearest to each query, ties to the smaller id."""
+    """The ``k`` rows nearest to each query in the leaves it visits, ties to the smaller id."""
     if not len(queries) or not len(rows):
         return pd.DataFrame({"query": [], "vec_id": [], "score": []})
     rows = rows.sort_values("vec_id")
-    ids, right, found = rows["vec_id"].to_numpy(), _matrix(rows["vector"]), []
+    ids, right, leaves, found = rows["vec_id"].to_numpy(), _matrix(rows["vector"]), rows["leaf"].to_numpy(), []
     for begin in range(0, len(queries), 500):
         some = queries.iloc[begin : begin + 500]
         left = _matrix(some["vector"])
-        order = np.argsort(-(left @ right.T), axis=1, kind="stable")[:, : 2 * k]
+        near = left @ right.T
+        if "leaves" in some:
+            visited = np.zeros((len(some), leaves.max() + 1), dtype=bool)
+            for own, stops in zip(visited, some["leaves"]):
+                own[stops[stops <= leaves.max()]] = True
+            near[~visited[:, leaves]] = -np.inf
+        order = np.argsort(-near, axis=1, kind="stable")[:, : 2 * k]
         # A matrix product may round equal pairs differently; summed one by one, ties are exact.
         scores = np.stack([(right[own] * vector).sum(axis=1) for vector, own in zip(left, order)])
+        scores[np.take_along_axis(near, order, 1) == -np.inf] = -np.inf
         best = np.lexsort((order, -scores), axis=1)[:, :k]
         order, scores = np.take_along_axis(order, best, 1), np.take_along_axis(scores, best, 1)
         found.append(pd.DataFrame({"query": np.repeat(some["query"].to_numpy(), order.shape[1]), "vec_id": ids[order].ravel(), "score": scores.ravel()}))
-    return pd.concat(found)
+    return pd.concat(found).query("score > -inf")
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 20, recall: float = 0.97, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
@@ -158,29 +168,39 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 20, recall: f
         needed.extend(order[leaf] for leaf in truth.loc[truth["query"] == query, "leaf"])
     visits = int(np.quantile(needed, recall, method="higher")) + 1
 
+    # Leaves are numbered along the tree, so those of one cell are close to each other.
+    rows_in = np.array([held.get(leaf, 0) for leaf in range(tree.leaves)])
+    cells = (np.cumsum(rows_in) - rows_in) // BLOCK_ROWS
+
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            stops = []
-            for vector in rows["vector"]:
-                chosen, reached = [], 0
-                for leaf in tree.visit(np.asarray(vector, dtype=np.float64)):
-                    if len(chosen) >= visits and reached > k:
-                        break
-                    chosen.append(leaf)
-                    reached += held.get(leaf, 0)
-                stops.append(chosen)
-            yield rows.assign(leaf=stops).explode("leaf").astype({"leaf": "int64"})[["query", "vector", "leaf"]]
-
-    # Large leaves are split into blocks; a query goes to each block of its leaves.
-    blocks = F.create_map(*(F.lit(x) for leaf, n in held.items() if n > BLOCK_ROWS for x in (leaf, -(-n // BLOCK_ROWS)))) if any(n > BLOCK_ROWS for n in held.values()) else None
-    count = F.lit(1) if blocks is None else F.coalesce(blocks[F.col("leaf")], F.lit(1))
-    stops = asked.mapInPandas(route, "query bigint, vector array<double>, leaf bigint").withColumn("block", F.explode(F.sequence(F.lit(0), count - 1)))
-    spread = filed.withColumn("block", F.pmod(F.xxhash64("vec_id"), count).cast("int"))
+        for batch in batches:
+            for begin in range(0, len(batch), ROUTED_ROWS):
+                stops = []
+                for query, vector in batch.iloc[begin : begin + ROUTED_ROWS][["query", "vector"]].itertuples(index=False):
+                    chosen, reached = [], 0
+                    for leaf in tree.visit(np.asarray(vector, dtype=np.float64)):
+                        if len(chosen) >= visits and reached > k:
+                            break
+                        chosen.append(leaf)
+                        reached += rows_in[leaf]
+                    chosen = np.array(chosen)
+                    stops.extend((query, vector, cell, chosen[cells[chosen] == cell]) for cell in np.unique(cells[chosen]))
+                yield pd.DataFrame(stops, columns=["query", "vector", "cell", "leaves"])
+
+    stops = stored(asked.mapInPandas(route, "query bigint, vector array<double>, cell bigint, leaves array<bigint>"), "stops")
+    spread = filed.withColumn("cell", F.get(F.lit(cells.tolist()), F.col("leaf").cast("int")).cast("bigint"))
+    sizes = spread.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
+    sizes = stored(stops.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("parts")).join(sizes, "cell"), "sizes")
+    every = lambda name: F.explode(F.sequence(F.lit(0), F.col(name) - 1))
+    one_of = lambda column, name: F.pmod(F.xxhash64(column), F.col(name))
+    stops = stops.join(sizes, "cell").withColumn("part", one_of("query", "parts")).withColumn("block", every("blocks")).drop("parts", "blocks")
+    spread = spread.join(sizes, "cell").withColumn("block", one_of("vec_id", "blocks")).withColumn("part", every("parts")).drop("parts", "blocks")
 
     def compare(_, queries: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         return _best(queries, rows, k + 1)
 
-    found = stops.groupBy("leaf", "block").cogroup(spread.groupBy("leaf", "block")).applyInPandas(compare, "query bigint, vec_id bigint, score double")
+    key, schema = ["cell", "block", "part"], "query bigint, vec_id bigint, score double"
+    found = stops.groupBy(*key).cogroup(spread.groupBy(*key)).applyInPandas(compare, schema)
     best = found.withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= k + 1).select("query", "vec_id", "score")
 
     # Each original query takes the results of its vector, without itself.
