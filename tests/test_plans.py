@@ -78,10 +78,9 @@ def test_feed_messages_are_parsed_once(spark, data_dir):
     assert text.count("parseJson(") == 1
 
 
-def test_silver_records_are_parsed_once_and_counted_before_the_rules(spark, data_dir):
-    from ticklake.streaming.ingest import observe_days, observe_rules, silver_records, typed_trades
+def test_silver_records_are_parsed_once_and_so_are_their_counts(spark, data_dir):
+    from ticklake.streaming.ingest import intake_counts, silver_records, typed_trades
 
     lines = spark.read.parquet(f"{data_dir}/sf0.001/tick_lines.parquet").selectExpr("value AS payload")
-    text = plan(observe_days(silver_records(observe_rules(typed_trades(lines, "payload")))))
-    assert text.count("parseJson(") == 1
-    assert text.index("Filter") < text.index("CollectMetrics silver_quality")
+    for df in (silver_records(typed_trades(lines, "payload")), intake_counts(typed_trades(lines, "payload"))):
+        assert plan(df).count("parseJson(") == 1

@@ -89,10 +89,10 @@ def test_split_refresh_equals_one_refresh_and_restates_late_ticks(spark, scratch
 
     later = {r["minute"]: r["low"] for r in spark.table(f"{split_db}.silver_ohlc_1m").where("symbol = 'AAA'").collect()}
     assert min(first.values()) == 100.0 and min(later.values()) == 98.0
-    assert idle.rule_counts == [] and idle.days == set()
+    assert idle.days == set() and {(r["passed"], r["failed"]) for r in idle.quality(spark).collect()} == {(0, 0)}
     assert result.days == {datetime.date(2024, 1, 1), datetime.date(2024, 1, 2)}
-    assert len({r[1] for r in result.rule_counts}) == 2
-    assert sum(r[3] + r[4] for r in result.rule_counts if r[2] == "has_symbol") == 6
+    log = spark.table(f"{split_db}.silver_quality_log").where(F.col("run_id") == result.run_id)
+    assert log.select("batch_id").distinct().count() == 2 and log.agg(F.sum("records")).first()[0] == 6
     quality = {r["rule"]: (r["passed"], r["failed"]) for r in result.quality(spark).collect()}
     assert quality == {"valid_price": (3, 3), "valid_quantity": (4, 2), "has_symbol": (4, 2)}
 
@@ -213,6 +213,59 @@ def test_refresh_that_failed_right_after_silver_and_a_rebuild_with_stricter_rule
     assert 0 < fewer < timed and fewer == in_candles == in_days
 
 
+def test_rule_counts_survive_failures_before_and_after_silver(spark, scratch, landing, monkeypatch):
+    db = f"q_{uuid.uuid4().hex[:8]}"
+    tb.ensure_database(spark, db, os.path.join(scratch, "wh"))
+    state = os.path.join(scratch, "state")
+    land(landing, "a.json", FILE_A)
+    drain, log = layers.drain_silver, layers.log_intake
+
+    def after(step):
+        def broken(*args, **kwargs):
+            step(*args, **kwargs)
+            raise RuntimeError("made-up failure for the test")
+
+        return broken
+
+    monkeypatch.setattr(layers, "drain_silver", after(drain))
+    with pytest.raises(RuntimeError):
+        layers.refresh(spark, landing, state, db)
+    monkeypatch.undo()
+    land(landing, "b.json", FILE_B)
+    monkeypatch.setattr(layers, "log_intake", after(log))
+    with pytest.raises(RuntimeError):
+        layers.refresh(spark, landing, state, db)
+    monkeypatch.undo()
+    # A batch whose end was not recorded is counted again: its last attempt stands.
+    table = spark.table(f"{db}.silver_quality_log")
+    again = table.withColumns({"attempt": F.col("attempt") + 1}).collect()
+    spark.createDataFrame(again, table.schema).write.insertInto(f"{db}.silver_quality_log")
+    land(landing, "blank.json", ["", "  "])
+    layers.refresh(spark, landing, state, db)
+    found = layers.rule_counts_history(spark, db).orderBy("run", "rule").drop("started_at", "run_id").collect()
+    want = [(3, 0), (3, 0), (3, 0)], [(2, 2), (2, 2), (2, 2)], [(0, 0), (0, 0), (0, 0)]
+    assert [tuple(r) for r in found] == [(run, rule, *n) for run, counts in enumerate(want, 1) for rule, n in zip(("has_symbol", "valid_price", "valid_quantity"), counts)]
+    assert spark.table(f"{db}.gold_daily_summary").agg({"day_trade_count": "sum"}).first()[0] == 5
+
+
+def test_repair_finds_candles_that_lag_behind_silver_once(spark, scratch, landing):
+    db = f"l_{uuid.uuid4().hex[:8]}"
+    tb.ensure_database(spark, db, os.path.join(scratch, "wh"))
+    state = os.path.join(scratch, "state")
+    land(landing, "a.json", FILE_A)
+    layers.refresh(spark, landing, state, db)
+    land(landing, "b.json", FILE_B)
+    land(landing, "c.json", FILE_C)
+    layers.ingest(spark, landing, state, db)
+    day = datetime.date(2024, 1, 1)
+    found = sorted(map(tuple, layers.repair_layers(spark, db).collect()))
+    assert found == [("AAA", day, 4, 2), ("AAA", day + datetime.timedelta(1), 1, 0)]
+    assert layers.repair_layers(spark, db).count() == 0
+    repaired = {t: sorted(map(tuple, spark.table(f"{db}.{t}").collect()), key=str) for t in layers.BATCH_TABLES}
+    layers.rebuild_batch_layers(spark, db)
+    assert repaired == {t: sorted(map(tuple, spark.table(f"{db}.{t}").collect()), key=str) for t in layers.BATCH_TABLES}
+
+
 def test_refresh_that_failed_before_silver_resumes_exactly_once(spark, scratch, landing, monkeypatch):
     db = f"z_{uuid.uuid4().hex[:8]}"
     tb.ensure_database(spark, db, os.path.join(scratch, "wh"))

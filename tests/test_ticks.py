@@ -167,3 +167,10 @@ def test_text_after_the_record_and_program_number_forms_are_rejected(spark):
     rows = tk.parse_trades(spark.createDataFrame([(x,) for x in lines], "value string"), "value").select("symbol", "trade_id", "price", "quantity").collect()
     assert [tuple(r) for r in rows[:3]] == [(None,) * 4, (None,) * 4, ("A", None, None, None)]
     assert rows[3]["price"] == 15.0 and rows[3]["quantity"] != rows[3]["quantity"]
+
+
+def test_what_follows_a_record_or_a_number_is_no_part_of_it(spark):
+    # Made-up lines: members and objects behind the record, and price texts that only a cast would take.
+    lines = ['{"s":"A","t":1},"x":1', '{"s":"A"}],[{"s":"B"}', '{"s":"A","p":"1.5d\\t"}', '{"s":"A","p":"Infinity"}', '{"s":"A","p":" -.5e1 "}']
+    got = tk.parse_trades(spark.createDataFrame([(line,) for line in lines], "value string")).collect()
+    assert [(row["symbol"], row["price"]) for row in got] == [(None, None), (None, None), ("A", None), ("A", None), ("A", -5.0)]

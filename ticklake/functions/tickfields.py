@@ -33,22 +33,34 @@ FIELD_KEYS = {
 _INTEGER_KINDS = "('TINYINT', 'SMALLINT', 'INT', 'BIGINT')"
 
 
+_NUMBER = "^ *([+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|NaN) *$"
+
 RECORD = "_record"
 """Name of the column holding the parsed record, as added by :func:`with_record`."""
 
 
-def parsed(text: Column) -> Column:
-    """The record as a VARIANT; NULL when the text is not one valid JSON value.
+# Stands behind each record while it is parsed; no feed sends it.
+_END = "~ end of record ~"
+
+
+def parsed_sql(text: str) -> str:
+    """SQL for the VARIANT of a text column; NULL when the text is not one valid JSON value.
 
-    The parser stops after the first value and would accept text behind it, so the
-    record is parsed as the member of an object, where nothing may follow it.
+    The parser stops after the first value and would accept text behind it.  So the record
+    is parsed as the first item of an array whose second and last item is known.
     """
-    return F.try_variant_get(F.try_parse_json(F.concat(F.lit('{"r":'), text, F.lit("}"))), "$.r", "variant")
+    items = f"""try_parse_json(concat('[', {text}, ',"', '{_END}', '"]'))"""
+    return f"element_at(transform(array({items}), a -> CASE WHEN try_variant_get(a, '$[1]', 'string') = '{_END}' THEN variant_get(a, '$[0]') END), 1)"
+
+
+def parsed(text: str) -> Column:
+    """Column form of :func:`parsed_sql`."""
+    return F.expr(parsed_sql(f"`{text}`"))
 
 
 def with_record(df: DataFrame, text_col: str) -> DataFrame:
     """Add the parsed record of ``text_col`` as column ``_record``, parsing each line once."""
-    return df.withColumn(RECORD, parsed(F.col(text_col)))
+    return df.withColumn(RECORD, parsed(text_col))
 
 
 def _member_expr(record_sql: str, key: str) -> str:
@@ -89,8 +101,8 @@ def _double_member(record_sql: str, key: str) -> str:
     k = _kind_expr(m)
     return (
         f"CASE WHEN {_is_number_kind(k)} THEN try_variant_get({m}, '$', 'double') "
-        # A cast would also take hexadecimal numbers and Java's type suffixes.
-        f"WHEN {k} = 'STRING' AND NOT variant_get({m}, '$', 'string') RLIKE '[xX]|[0-9.][dDfF][ ]*$' "
+        # A cast would also take hexadecimal numbers, Java's type suffixes and words for infinity.
+        f"WHEN {k} = 'STRING' AND variant_get({m}, '$', 'string') RLIKE '{_NUMBER}' "
         f"THEN try_cast(variant_get({m}, '$', 'string') AS DOUBLE) END"
     )
 

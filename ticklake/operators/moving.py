@@ -34,7 +34,7 @@ A NaN or infinite close drops out of its frames.
 from __future__ import annotations
 
 import datetime
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -65,15 +65,17 @@ def moving_averages(
     periods: Sequence[int] = (7, 25),
     places: int = 2,
     since: datetime.date | None = None,
+    days: Collection[datetime.date] | None = None,
     day_col: str | None = None,
 ) -> DataFrame:
     """``symbol, minute, close, ma_<p> for each period, volume, range`` for every candle.
 
     With ``since``, only candles on UTC days from ``since`` on are returned and
     windowed; earlier candles are read only to count and to fill the halo, so a
-    refresh after late trades re-windows just the days that can change.  Only
-    the earlier days that hold one of the last ``lookback`` candles before
-    ``since`` (per symbol) are ranked for the halo.
+    refresh after late trades re-windows just the days that can change.  ``days``
+    returns only candles on these days instead.  Of the other days, only those that
+    hold one of the last ``lookback`` candles before a returned day (per symbol)
+    are ranked for the halo.
 
     ``day_col`` names a column that already holds the UTC day of ``minute``, such
     as the partition column of a stored candle table; filters on it then prune
@@ -91,7 +93,9 @@ def moving_averages(
         F.when(F.abs(F.col("close")) < F.lit(EXACT_LIMIT), F.col("close").try_cast(EXACT_CLOSE)).alias("_close_exact"),
         F.when((F.abs(F.col("close")) >= F.lit(EXACT_LIMIT)) & (F.abs(F.col("close")) < float("inf")), F.col("close")).alias("_close_huge"),
     )
-    focus = base if since is None else base.where(F.col("_day") >= F.lit(since))
+    wanted_day = F.col("_day").isin(sorted(days)) if days is not None else F.col("_day") >= F.lit(since)
+    everything = since is None and days is None
+    focus = base if everything else base.where(wanted_day)
     in_day = Window.partitionBy("symbol", "_day").orderBy("minute")
     ranked = focus.select("*", F.row_number().over(in_day).alias("_pos"), *_averages(in_day, periods, places))
     ma_names = [f"ma_{p}" for p in periods]
@@ -104,24 +108,18 @@ def moving_averages(
     # A grouped count, pre-aggregated before its shuffle.
     counts = base.groupBy("symbol", "_day").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("symbol").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    days = counts.select("symbol", "_day", "_n", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    per_day = counts.select("symbol", "_day", "_n", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
 
-    # Days whose candles can fall in a halo: with `since`, the days from `since`
-    # on and, per symbol, the latest earlier days until `lookback` candles are
-    # covered.  Found on the one-row-per-day table; the candles are then
-    # semi-joined to it instead of ranking every day of the history.
-    if since is None:
+    # Days whose candles can fall in a halo: those with fewer than `lookback` candles
+    # between them and the symbol's next returned day.  Found on the one-row-per-day
+    # table; the candles are then semi-joined to it instead of ranking every day.
+    if everything:
         tail_source = base
     else:
-        later_first = Window.partitionBy("symbol").orderBy(F.desc("_day")).rowsBetween(Window.unboundedPreceding, -1)
-        reach = (
-            days.where(F.col("_day") < F.lit(since))
-            .select("symbol", "_day", F.coalesce(F.sum("_n").over(later_first), F.lit(0)).alias("_between"))
-            .where(F.col("_between") < lookback)
-            .select("symbol", "_day")
-        )
-        wanted = reach.unionByName(days.where(F.col("_day") >= F.lit(since)).select("symbol", "_day"))
-        tail_source = base.join(wanted, ["symbol", "_day"], "left_semi")
+        later = Window.partitionBy("symbol").orderBy("_day").rowsBetween(1, Window.unboundedFollowing)
+        upcoming = F.first(F.when(wanted_day, F.col("_before")), ignorenulls=True).over(later)
+        reach = per_day.select("symbol", "_day", (upcoming - F.col("_before") - F.col("_n")).alias("_between"))
+        tail_source = base.join(reach.where(F.col("_between") < lookback), ["symbol", "_day"], "left_semi")
 
     # The last `lookback` candles of each day, numbered per symbol.  A top-k per
     # day, which Spark limits on the map side before shuffling.
@@ -129,11 +127,11 @@ def moving_averages(
     tails = (
         tail_source.select("symbol", "_day", "_close_exact", "_close_huge", F.row_number().over(from_end).alias("_back_pos"))
         .where(F.col("_back_pos") <= lookback)
-        .join(days, ["symbol", "_day"])
+        .join(per_day, ["symbol", "_day"])
         .select("symbol", (F.col("_before") + F.col("_n") - F.col("_back_pos") + 1).alias("_seq"), "_close_exact", "_close_huge")
     )
     # For each day, the numbers of the `lookback` candles just before it.
-    focus_days = days if since is None else days.where(F.col("_day") >= F.lit(since))
+    focus_days = per_day if everything else per_day.where(wanted_day)
     slots = focus_days.where(F.col("_before") > 0).select(
         "symbol",
         "_day",
@@ -176,3 +174,19 @@ def moving_averages(
         .select(*out_cols)
     )
     return settled.unionByName(fixed)
+
+
+def days_reached(stored: DataFrame, touched: Collection[datetime.date], periods: Sequence[int] = (7, 25)) -> set[datetime.date]:
+    """UTC days whose averages can change when candles on the ``touched`` days do.
+
+    These are the touched days and, per symbol, the following days up to the longest
+    period's candles.  ``stored`` is a candle table with its ``day`` column; only symbols
+    and days are read, and the days are few.
+    """
+    counts = stored.groupBy("symbol", "day").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("symbol").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    before = counts.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    # Candles counted up to the end of the latest touched day before this one.
+    last = F.last(F.when(F.col("day").isin(sorted(touched)), F.col("_before") + F.col("_n")), ignorenulls=True).over(earlier)
+    following = before.withColumn("_last", last).where(F.col("_before") - F.col("_last") < max(periods) - 1)
+    return set(touched) | {row["day"] for row in following.select("day").distinct().collect()}

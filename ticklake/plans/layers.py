@@ -5,18 +5,19 @@ A refresh runs, in this order:
 1. ``bronze_ticks`` (stream, append): the non-blank lines of files not taken
    before, raw text plus file and time lineage.
 2. ``silver_trades`` (stream, append): bronze's new rows parsed, given their
-   notional and filtered by the quality rules, with rule counts per micro-batch
-   appended to ``silver_quality_log``.
+   notional and filtered by the quality rules.  Before that, ``silver_quality_log``
+   takes the rule counts of the same rows per micro-batch and trade day, and
+   ``silver_quality_runs`` the start of the run, so a failure loses no counts.
 3. ``silver_ohlc_1m``, ``gold_daily_summary``, ``gold_moving_avgs`` (batch):
    recomputed from silver, then from the stored candles, for the UTC days the
-   run's new silver rows fall on; the averages from the earliest such day on.
-   A late trade of any age thus revises its candle, its day and the later
-   averages, and a run reads only the days it can change.  All tables are
-   partitioned by UTC day (``trade_day`` for silver, ``day`` for the others),
-   and only the recomputed days are replaced.  A full refresh, or a run whose
-   batch tables do not exist yet, rebuilds everything.  ``layer_refresh_log``
-   records the days each run ingested and marks the run rebuilt afterwards;
-   days of runs not marked are rebuilt by the next refresh.
+   run's new silver rows fall on; the averages also for the days that hold one of
+   the next candles of a touched symbol.  A late trade of any age thus revises its
+   candle, its day and the averages it takes part in, and nothing else is rebuilt.
+   All tables are partitioned by UTC day (``trade_day`` for silver, ``day`` for the
+   others), and only the recomputed days are replaced.  A full refresh, or a run
+   whose batch tables do not exist yet, rebuilds everything.  The days come from
+   ``silver_quality_log``; ``layer_refresh_log`` marks the runs whose days were
+   rebuilt, and the next refresh rebuilds those of all others.
 
 Nothing deduplicates, so a replayed file counts again, and any split of the
 landing into runs gives the same tables as one run.
@@ -34,17 +35,20 @@ Only one refresh may run against one database and state folder at a time.
 
 from __future__ import annotations
 
+import datetime
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     DateType,
     DoubleType,
     LongType,
+    MapType,
     StringType,
     StructField,
     StructType,
@@ -53,13 +57,14 @@ from pyspark.sql.types import (
 
 from ticklake.functions.rules import QUALITY_RULES
 from ticklake.operators.candles import candles, daily_summary
-from ticklake.operators.moving import moving_averages
+from ticklake.operators.moving import days_reached, moving_averages
 from ticklake.sources import tables as tb
-from ticklake.streaming.ingest import bronze_records, drain_silver, drain_to_table
+from ticklake.streaming.ingest import bronze_records, drain_silver, drain_to_table, log_intake
 
 GENERATION = "ticklake.generation"
 BUILT_FROM = "ticklake.built_from"
 QUALITY_LOG = "silver_quality_log"
+QUALITY_RUNS = "silver_quality_runs"
 REFRESH_LOG = "layer_refresh_log"
 
 BRONZE_SCHEMA = StructType(
@@ -81,23 +86,22 @@ SILVER_SCHEMA = StructType(
         StructField("trade_day", DateType()),
     ]
 )
-REFRESH_LOG_SCHEMA = StructType(
-    [
-        StructField("run_id", StringType()),
-        StructField("day", DateType()),
-        StructField("state", StringType()),
-        StructField("logged_at", TimestampType()),
-    ]
-)
+REFRESH_LOG_SCHEMA = StructType([StructField("run_id", StringType()), StructField("logged_at", TimestampType())])
 QUALITY_LOG_SCHEMA = StructType(
     [
         StructField("run_id", StringType()),
+        StructField("generation", StringType()),
         StructField("batch_id", LongType()),
-        StructField("rule", StringType()),
-        StructField("passed", LongType()),
-        StructField("failed", LongType()),
+        StructField("attempt", LongType()),
+        StructField("day", DateType()),
+        StructField("records", LongType()),
+        StructField("kept", LongType()),
+        StructField("passed", MapType(StringType(), LongType())),
     ]
 )
+QUALITY_RUNS_SCHEMA = StructType(
+    [StructField("run_id", StringType()), StructField("started_at", TimestampType()), StructField("rules", ArrayType(StringType()))]
+)
 
 
 @dataclass
@@ -145,23 +149,57 @@ def _register_new_days(spark: SparkSession, table: str) -> None:
     spark.catalog.refreshTable(table)
 
 
+def _intake(spark: SparkSession, database: str) -> DataFrame:
+    """The quality log with one attempt of each micro-batch, so that each record counts once."""
+    log = spark.table(tb.qualified(database, QUALITY_LOG))
+    last = log.groupBy("generation", "batch_id").agg(F.max("attempt").alias("attempt"))
+    return log.join(last, ["generation", "batch_id", "attempt"], "left_semi")
+
+
+def rule_counts_history(spark: SparkSession, database: str) -> DataFrame:
+    """``run, started_at, rule, passed, failed`` of every run so far, numbered from 1 by their start.
+
+    A run without new records has zeros.  What a run had counted before it broke off
+    stays its own; a micro-batch it left unfinished counts for the run that repeats it.
+    """
+    runs = spark.table(tb.qualified(database, QUALITY_RUNS))
+    # One row per run: a short table.
+    numbered = runs.withColumn("run", F.row_number().over(Window.orderBy("started_at", "run_id")).cast("bigint"))
+    wanted = numbered.select("run", "run_id", "started_at", F.explode("rules").alias("rule"))
+    counts = _intake(spark, database).select("run_id", "records", F.explode("passed").alias("rule", "n"))
+    counts = counts.groupBy("run_id", "rule").agg(F.sum("n").alias("passed"), F.sum(F.col("records") - F.col("n")).alias("failed"))
+    return wanted.join(counts, ["run_id", "rule"], "left").select(
+        "run", "started_at", "rule", *(F.coalesce(name, F.lit(0)).alias(name) for name in ("passed", "failed")), "run_id"
+    )
+
+
 @dataclass
 class RefreshResult:
     database: str
     run_id: str
-    rule_counts: list
     days: set = field(default_factory=set)
 
     def quality(self, spark: SparkSession) -> DataFrame:
         """Rule counts of this run, summed over its micro-batches."""
-        log = spark.table(tb.qualified(self.database, QUALITY_LOG))
-        return (
-            log.where(log.run_id == self.run_id)
-            .groupBy("rule")
-            .agg({"passed": "sum", "failed": "sum"})
-            .withColumnRenamed("sum(passed)", "passed")
-            .withColumnRenamed("sum(failed)", "failed")
-        )
+        return rule_counts_history(spark, self.database).where(F.col("run_id") == self.run_id).select("rule", "passed", "failed")
+
+
+def _fill_silver(
+    spark: SparkSession, state_dir: str, database: str, bronze: str, fresh: bool, rules: Mapping[str, str], max_files_per_trigger: int | None
+) -> RefreshResult:
+    """Count bronze's new rows against the rules, then stream them into silver."""
+    silver = _stream_table(spark, database, state_dir, "silver_trades", SILVER_SCHEMA, fresh=fresh)
+    generation = tb.table_property(spark, database, "silver_trades", GENERATION)
+    tb.create_table(spark, database, QUALITY_LOG, QUALITY_LOG_SCHEMA, "Rule counts per silver micro-batch and trade day.", "silver")
+    tb.create_table(spark, database, QUALITY_RUNS, QUALITY_RUNS_SCHEMA, "Start and rules of each silver run.", "silver")
+    run = uuid.uuid4().hex
+    started = (run, datetime.datetime.now(datetime.timezone.utc), list(rules))
+    spark.createDataFrame([started], QUALITY_RUNS_SCHEMA).write.insertInto(tb.qualified(database, QUALITY_RUNS))
+    labels = {"run_id": run, "generation": generation}
+    log_intake(spark, bronze, tb.qualified(database, QUALITY_LOG), f"{state_dir}/_checkpoints/{QUALITY_LOG}/{generation}", labels, rules, max_files_per_trigger)
+    drain_silver(spark, bronze, silver.name, silver.checkpoint, rules, max_files_per_trigger)
+    _register_new_days(spark, silver.name)
+    return RefreshResult(database=database, run_id=run)
 
 
 def ingest(
@@ -176,17 +214,9 @@ def ingest(
     """Steps 1 and 2: land new files into bronze, then bronze's new rows into silver."""
     tb.ensure_database(spark, database)
     bronze = _stream_table(spark, database, state_dir, "bronze_ticks", BRONZE_SCHEMA, fresh=full)
-    silver = _stream_table(spark, database, state_dir, "silver_trades", SILVER_SCHEMA, fresh=full)
-
     drain_to_table(bronze_records(spark, landing, max_files_per_trigger), bronze.name, bronze.checkpoint)
     spark.catalog.refreshTable(bronze.name)
-    counts = drain_silver(spark, bronze.name, silver.name, silver.checkpoint, rules, max_files_per_trigger)
-    _register_new_days(spark, silver.name)
-
-    tb.create_table(spark, database, QUALITY_LOG, QUALITY_LOG_SCHEMA, "Rule counts per silver micro-batch.", "silver")
-    if counts.rows:
-        counts.to_df(spark).write.insertInto(tb.qualified(database, QUALITY_LOG))
-    return RefreshResult(database=database, run_id=counts.run_id, rule_counts=counts.rows, days=counts.days)
+    return _fill_silver(spark, state_dir, database, bronze.name, full, rules, max_files_per_trigger)
 
 
 BATCH_TABLES = ("silver_ohlc_1m", "gold_daily_summary", "gold_moving_avgs")
@@ -198,8 +228,8 @@ def rebuild_batch_layers(
     """Step 3: candles from silver, then the daily summary and averages from the stored candles.
 
     ``days=None`` rebuilds the three tables from all of silver.  Otherwise only
-    the given UTC days are recomputed and replaced (averages from the earliest
-    of them on); the list of days is small, one entry per distinct day touched.
+    the given UTC days are recomputed and replaced, and the averages also on days
+    that their candles reach into; the list of days is small, one entry per distinct day.
     """
     silver = spark.table(tb.qualified(database, "silver_trades")).drop("trade_day")
     if days is None:
@@ -217,48 +247,72 @@ def rebuild_batch_layers(
     stored_all = spark.table(tb.qualified(database, "silver_ohlc_1m"))
     stored = stored_all.where(F.col("day").isin(touched)).drop("day")
     tb.store_layer(daily_summary(stored), database, "gold_daily_summary", only_present_days=True)
-    averages = moving_averages(stored_all, since=touched[0], day_col="day")
+    reached = days_reached(stored_all, touched)
+    averages = moving_averages(stored_all, days=reached, day_col="day")
     tb.store_layer(averages, database, "gold_moving_avgs", only_present_days=True)
 
 
 def _log_table(spark: SparkSession, database: str) -> str:
-    tb.create_table(
-        spark, database, REFRESH_LOG, REFRESH_LOG_SCHEMA, "Days each refresh ingested, and which runs were rebuilt.", "silver"
-    )
+    tb.create_table(spark, database, REFRESH_LOG, REFRESH_LOG_SCHEMA, "Runs whose trade days were rebuilt in the batch tables.", "silver")
     return tb.qualified(database, REFRESH_LOG)
 
 
-def _log(spark: SparkSession, database: str, rows: list) -> None:
-    if rows:
-        spark.createDataFrame(rows, "run_id string, day date, state string").select(
-            "run_id", "day", "state", F.current_timestamp().alias("logged_at")
-        ).write.insertInto(_log_table(spark, database))
-
-
 def _pending(spark: SparkSession, database: str) -> tuple[set, set]:
-    """Runs whose ingested days were not rebuilt yet, and those days (a small set)."""
-    log = spark.table(_log_table(spark, database))
-    rebuilt = log.where(F.col("state") == "rebuilt").select("run_id")
-    waiting = log.where(F.col("state") == "ingested").join(rebuilt, "run_id", "left_anti")
-    rows = waiting.select("run_id", "day").distinct().collect()
+    """Runs whose trade days were not rebuilt yet, and those days (a small set)."""
+    open_ = spark.table(tb.qualified(database, QUALITY_RUNS)).join(spark.table(_log_table(spark, database)), "run_id", "left_anti")
+    kept = _intake(spark, database).where("kept > 0 AND day IS NOT NULL").select("run_id", "day")
+    rows = open_.join(kept, "run_id", "left").select("run_id", "day").distinct().collect()
     return {r["run_id"] for r in rows}, {r["day"] for r in rows if r["day"] is not None}
 
 
-def _stale_days(spark: SparkSession, database: str) -> set | None:
-    """UTC days whose candles do not count all of silver's trades; None if all must be rebuilt.
+def _outdated(spark: SparkSession, database: str) -> bool:
+    """Whether a batch table is missing or was built from an earlier generation of silver."""
+    if any(not spark.catalog.tableExists(f"{database}.{t}") for t in BATCH_TABLES):
+        return True
+    return tb.table_property(spark, database, BATCH_TABLES[-1], BUILT_FROM) != tb.table_property(spark, database, "silver_trades", GENERATION)
+
 
-    Found from the stored tables, so that days are never lost when a run fails after
-    silver was committed.  Candles built from an earlier generation of silver, or missing
-    tables, make every day stale.
+def bring_in_line(spark: SparkSession, database: str = "ticklake", full: bool = False, days: set | None = None) -> set:
+    """Rebuild the batch tables for the days of all runs not rebuilt yet, and for ``days``.
+
+    Runs are marked rebuilt only afterwards, so a refresh that fails anywhere leaves
+    nothing behind that the next one does not rebuild.  Returns the days rebuilt.
     """
-    if any(not spark.catalog.tableExists(f"{database}.{t}") for t in BATCH_TABLES):
-        return None
-    if tb.table_property(spark, database, BATCH_TABLES[-1], BUILT_FROM) != tb.table_property(spark, database, "silver_trades", GENERATION):
-        return None
-    landed = spark.table(tb.qualified(database, "silver_trades")).where("trade_day IS NOT NULL").groupBy(F.col("trade_day").alias("day")).agg(F.count("*").alias("landed"))
-    counted = spark.table(tb.qualified(database, "silver_ohlc_1m")).groupBy("day").agg(F.sum("trade_count").alias("counted"))
-    stale = landed.join(counted, "day", "left").where("NOT landed <=> counted")
-    return {row["day"] for row in stale.select("day").collect()}
+    full = full or _outdated(spark, database)
+    runs, pending = _pending(spark, database)
+    touched = pending | (days or set())
+    rebuild_batch_layers(spark, database, days=None if full else touched)
+    generation = tb.table_property(spark, database, "silver_trades", GENERATION)
+    spark.sql(f"ALTER TABLE {tb.qualified(database, BATCH_TABLES[-1])} SET TBLPROPERTIES ('{BUILT_FROM}' = '{generation}')")
+    if runs:
+        marks = spark.createDataFrame([(run,) for run in sorted(runs)], "run_id string").withColumn("logged_at", F.current_timestamp())
+        marks.coalesce(1).write.insertInto(_log_table(spark, database))
+    return touched
+
+
+def lagging_days(spark: SparkSession, database: str = "ticklake") -> DataFrame:
+    """Symbol-days whose candles do not count all of silver's trades, or more than them.
+
+    Returns ``symbol, day, silver_trades, candle_trades``.  Untimed trades belong to no day.
+    """
+    silver = spark.table(tb.qualified(database, "silver_trades")).where("trade_day IS NOT NULL")
+    landed = silver.groupBy("symbol", F.col("trade_day").alias("day")).agg(F.count("*").alias("silver_trades"))
+    counted = spark.table(tb.qualified(database, "silver_ohlc_1m")).groupBy("symbol", "day").agg(F.sum("trade_count").alias("candle_trades"))
+    both = landed.join(counted, ["symbol", "day"], "full")
+    counts = [F.coalesce(name, F.lit(0)).alias(name) for name in ("silver_trades", "candle_trades")]
+    return both.select("symbol", "day", *counts).where("silver_trades != candle_trades")
+
+
+def repair_layers(spark: SparkSession, database: str = "ticklake") -> DataFrame:
+    """Bring candles, daily summary and averages in line with silver; bronze and silver stay.
+
+    Compares the stored tables themselves, so it also mends what no log tells, such as
+    candles lost or changed by hand.  Returns the :func:`lagging_days` found before.
+    """
+    found = lagging_days(spark, database)
+    found = spark.createDataFrame(found.collect(), found.schema)
+    bring_in_line(spark, database, days={row["day"] for row in found.select("day").distinct().collect()})
+    return found
 
 
 def refresh(
@@ -272,19 +326,10 @@ def refresh(
 ) -> RefreshResult:
     """Bring all five layer tables up to date; ``full=True`` rebuilds them from every landed file.
 
-    The days to rebuild are those whose candles lag behind silver, whichever run
-    brought their trades.  They are logged before the batch tables are rebuilt, and
-    the run is marked rebuilt only afterwards, so a refresh that fails anywhere
-    leaves nothing behind that the next one does not rebuild.
+    Only the days that new trades fall on are rebuilt, with the averages they reach.
     """
     result = ingest(spark, landing, state_dir, database, full, rules, max_files_per_trigger)
-    stale = None if full else _stale_days(spark, database)
-    _log(spark, database, [(result.run_id, d, "ingested") for d in sorted(result.days | (stale or set()))])
-    runs, days = _pending(spark, database)
-    rebuild_batch_layers(spark, database, days=None if stale is None else days | result.days | stale)
-    generation = tb.table_property(spark, database, "silver_trades", GENERATION)
-    spark.sql(f"ALTER TABLE {tb.qualified(database, BATCH_TABLES[-1])} SET TBLPROPERTIES ('{BUILT_FROM}' = '{generation}')")
-    _log(spark, database, [(run, None, "rebuilt") for run in sorted(runs | {result.run_id})])
+    result.days = bring_in_line(spark, database, full)
     return result
 
 
@@ -303,10 +348,4 @@ def rebuild_silver(
     bronze = tb.qualified(database, "bronze_ticks")
     if not spark.catalog.tableExists(f"{database}.bronze_ticks"):
         raise ValueError(f"{bronze} does not exist; ingest the landing folder first")
-    silver = _stream_table(spark, database, state_dir, "silver_trades", SILVER_SCHEMA, fresh=True)
-    counts = drain_silver(spark, bronze, silver.name, silver.checkpoint, rules)
-    _register_new_days(spark, silver.name)
-    tb.create_table(spark, database, QUALITY_LOG, QUALITY_LOG_SCHEMA, "Rule counts per silver micro-batch.", "silver")
-    if counts.rows:
-        counts.to_df(spark).write.insertInto(tb.qualified(database, QUALITY_LOG))
-    return RefreshResult(database=database, run_id=counts.run_id, rule_counts=counts.rows)
+    return _fill_silver(spark, state_dir, database, bronze, True, rules, None)

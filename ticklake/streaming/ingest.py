@@ -13,28 +13,19 @@ filter, so a trade of any age is taken whenever its file lands.
 
 from __future__ import annotations
 
-import datetime
-import threading
 import time
 from collections.abc import Mapping
-from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming import StreamingQuery
 
-from ticklake.functions.rules import QUALITY_RULES, passes
+from ticklake.functions.rules import QUALITY_RULES, passes, passes_all
 from ticklake.functions.timecols import utc_day
 from ticklake.operators.quality import drop_invalid, with_notional, SILVER_COLUMNS
 from ticklake.operators.ticks import parse_trades
 from ticklake.sources.landing import landing_stream, with_lineage
 
-BRONZE_COLUMNS = ["payload", "_ingest_file", "_ingest_ts"]
-
-QUALITY_OBSERVATION = "silver_quality"
-DAYS_OBSERVATION = "silver_days"
-
-
 def drain_to_table(stream: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
     """Append everything pending in ``stream`` to ``table`` and stop once it is taken.
 
@@ -65,83 +56,55 @@ def typed_trades(records: DataFrame, text_col: str = "payload") -> DataFrame:
     return with_notional(parse_trades(records, text_col))
 
 
-def observe_rules(typed: DataFrame, rules: Mapping[str, str] = QUALITY_RULES) -> DataFrame:
-    """Attach per-micro-batch rule counts to a stream of typed trades.
-
-    The counts ride along with the query's progress (``observedMetrics``), so
-    they cost one extra aggregation per task, no second pass over the data.
-    """
-    names = list(rules)
-    return typed.observe(
-        QUALITY_OBSERVATION,
-        F.count(F.lit(1)).alias("rows"),
-        *[F.count_if(passes(rules[n])).alias(f"passed_{n}") for n in names],
-    )
-
-
 def silver_records(typed: DataFrame, rules: Mapping[str, str] = QUALITY_RULES) -> DataFrame:
     """Valid trades in the silver columns, plus ``trade_day``, the UTC day the table is partitioned by."""
-    return drop_invalid(typed, rules).select(*SILVER_COLUMNS, utc_day(F.col("trade_ts")).alias("trade_day"))
-
+    # Filters do not move below an observation, so each record is parsed once, not once per rule.
+    observed = typed.observe("silver_records", F.count(F.lit(1)).alias("records"))
+    return drop_invalid(observed, rules).select(*SILVER_COLUMNS, utc_day(F.col("trade_ts")).alias("trade_day"))
 
-def observe_days(silver: DataFrame) -> DataFrame:
-    """Attach the set of trade days each micro-batch appends (one entry per distinct day)."""
-    return silver.observe(DAYS_OBSERVATION, F.collect_set("trade_day").alias("days"))
 
+def intake_counts(typed: DataFrame, rules: Mapping[str, str] = QUALITY_RULES) -> DataFrame:
+    """Per trade day (null: untimed): records taken, those kept, and those passing each rule."""
+    passed = [x for name in rules for x in (F.lit(name), F.count_if(passes(rules[name])))]
+    return typed.groupBy(utc_day(F.col("trade_ts")).alias("day")).agg(
+        F.count(F.lit(1)).alias("records"), F.count_if(passes_all(rules)).alias("kept"), F.create_map(*passed).alias("passed")
+    )
 
-@dataclass
-class _Collector(StreamingQueryListener):
-    """Keeps the observed rule counts of every micro-batch of the queries it watches."""
-
-    query_ids: set = field(default_factory=set)
-    batches: dict = field(default_factory=dict)
-    lock: threading.Lock = field(default_factory=threading.Lock)
-
-    def onQueryStarted(self, event):
-        pass
-
-    def onQueryProgress(self, event):
-        progress = event.progress
-        if str(progress.id) not in self.query_ids:
-            return
-        row = progress.observedMetrics.get(QUALITY_OBSERVATION)
-        days = progress.observedMetrics.get(DAYS_OBSERVATION)
-        if row is not None:
-            metrics = row.asDict()
-            metrics["days"] = list(days["days"] or []) if days is not None else []
-            with self.lock:
-                self.batches[(str(progress.runId), progress.batchId)] = metrics
-
-    def onQueryIdle(self, event):
-        pass
-
-    def onQueryTerminated(self, event):
-        pass
 
+def _bronze_stream(spark: SparkSession, bronze_table: str, max_files_per_trigger: int | None) -> DataFrame:
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return typed_trades(reader.table(bronze_table), "payload")
 
-@dataclass
-class RuleCounts:
-    """Rule counts of one silver run: one row per micro-batch and rule, and the trade days touched."""
 
-    run_id: str
-    rows: list = field(default_factory=list)
-    days: set = field(default_factory=set)
+def log_intake(
+    spark: SparkSession,
+    bronze_table: str,
+    log_table: str,
+    checkpoint: str,
+    labels: Mapping[str, str],
+    rules: Mapping[str, str] = QUALITY_RULES,
+    max_files_per_trigger: int | None = None,
+) -> None:
+    """Append the :func:`intake_counts` of bronze's new rows to ``log_table``, by micro-batch.
 
-    def to_df(self, spark: SparkSession) -> DataFrame:
-        schema = "run_id string, batch_id bigint, rule string, passed bigint, failed bigint"
-        return spark.createDataFrame(self.rows, schema)
+    The counts are written before the stream records a batch as done.  After a failure
+    in between, the same batch is written again under the same ``batch_id`` and a new
+    ``attempt``, so a reader that takes one attempt of each batch counts every record once.
+    """
+    columns = spark.table(log_table).columns
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        counts = intake_counts(batch, rules).withColumns({name: F.lit(value) for name, value in labels.items()})
+        counts = counts.withColumns({"batch_id": F.lit(batch_id), "attempt": F.lit(time.time_ns())})
+        counts.select(*columns).coalesce(1).write.insertInto(log_table)
 
-def _counts_from(run_id: str, batches: Mapping, rules: Mapping[str, str]) -> RuleCounts:
-    counts = RuleCounts(run_id)
-    for batch_id in sorted(batches):
-        metrics = batches[batch_id]
-        counts.days.update(_as_date(d) for d in metrics.get("days", []) if d is not None)
-        total = metrics["rows"]
-        for name in rules:
-            passed = metrics[f"passed_{name}"]
-            counts.rows.append((run_id, batch_id, name, passed, total - passed))
-    return counts
+    stream = _bronze_stream(spark, bronze_table, max_files_per_trigger)
+    query = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
+    # A stream writes in a session of its own, so this one may hold an old list of files.
+    spark.catalog.refreshTable(log_table)
 
 
 def drain_silver(
@@ -151,83 +114,14 @@ def drain_silver(
     checkpoint: str,
     rules: Mapping[str, str] = QUALITY_RULES,
     max_files_per_trigger: int | None = None,
-) -> RuleCounts:
-    """Stream bronze's new rows into silver and return the rule counts of each micro-batch.
-
-    Each new bronze row is parsed, given its notional, counted against every
-    rule, and appended to silver when it passes them all.
-    """
-    reader = spark.readStream
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    typed = typed_trades(reader.table(bronze_table), "payload")
-    silver = observe_days(silver_records(observe_rules(typed, rules), rules))
-
-    collector = _Collector()
-    spark.streams.addListener(collector)
-    try:
-        query = (
-            silver.writeStream.outputMode("append")
-            .partitionBy("trade_day")
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True)
-            .toTable(silver_table)
-        )
-        collector.query_ids.add(str(query.id))
-        query.awaitTermination()
-        error = query.exception()
-        if error is not None:
-            raise RuntimeError(f"stream into {silver_table} failed: {error}")
-        batches = _gather(query, collector)
-    finally:
-        spark.streams.removeListener(collector)
-    return _counts_from(str(query.runId), batches, rules)
-
-
-def _gather(query: StreamingQuery, collector: _Collector, wait_seconds: float = 60.0) -> dict:
-    """Observed counts per batch id of this run, from the progress history and the listener.
-
-    Progress events reach listeners asynchronously, so the listener may lag the
-    query's end; the query's own recent progress fills the gap.  Every batch with
-    input must be accounted for; if one is still missing in the end, that is an error.
-    """
-    run = str(query.runId)
-    history = [p for p in query.recentProgress if _field(p, "numInputRows")]
-    expected = {_field(p, "batchId") for p in history}
-    deadline = time.monotonic() + wait_seconds
-    while True:
-        with collector.lock:
-            batches = {b: m for (r, b), m in collector.batches.items() if r == run}
-        for progress in history:
-            observed_all = _field(progress, "observedMetrics") or {}
-            observed = observed_all.get(QUALITY_OBSERVATION)
-            if observed is not None and _field(progress, "batchId") not in batches:
-                metrics = _as_dict(observed)
-                days = observed_all.get(DAYS_OBSERVATION)
-                metrics["days"] = list(_as_dict(days).get("days") or []) if days is not None else []
-                batches[_field(progress, "batchId")] = metrics
-        if expected <= batches.keys():
-            return batches
-        if time.monotonic() > deadline:
-            raise RuntimeError(f"no rule counts arrived for micro-batches {sorted(expected - batches.keys())}")
-        time.sleep(0.2)
-
-
-def _field(progress, name: str):
-    try:
-        return progress[name]
-    except (KeyError, TypeError):
-        return getattr(progress, name, None)
-
-
-def _as_date(value) -> datetime.date:
-    """A day from the progress metrics, which carry dates or ISO date text."""
-    if isinstance(value, datetime.datetime):
-        return value.date()
-    if isinstance(value, datetime.date):
-        return value
-    return datetime.date.fromisoformat(str(value)[:10])
-
-
-def _as_dict(row) -> dict:
-    return row.asDict() if hasattr(row, "asDict") else dict(row)
+) -> None:
+    """Stream bronze's new rows into silver: each is parsed, given its notional and kept if it passes all rules."""
+    silver = silver_records(_bronze_stream(spark, bronze_table, max_files_per_trigger), rules)
+    query = (
+        silver.writeStream.outputMode("append")
+        .partitionBy("trade_day")
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .toTable(silver_table)
+    )
+    query.awaitTermination()
