@@ -56,8 +56,10 @@ def _averages(frame_window, periods: Sequence[int], places: int) -> list:
         exact = F.round(F.avg("_close_exact").over(w), places).cast("double")
         huge = F.count("_close_huge").over(w)
         total = F.coalesce(F.sum("_close_exact").over(w).cast("double"), F.lit(0.0)) + F.sum("_close_huge").over(w)
+        # Each candle of the frame but those with a finite close.
+        unsound = F.count(F.lit(1)).over(w) - huge - F.count("_close_exact").over(w)
         cols.append(F.when(huge > 0, total / (huge + F.count("_close_exact").over(w))).otherwise(exact).alias(f"ma_{p}"))
-    return cols
+    return [*cols, unsound.alias("unsound")]
 
 
 def moving_averages(
@@ -67,9 +69,12 @@ def moving_averages(
     since: datetime.date | None = None,
     days: Collection[datetime.date] | None = None,
     day_col: str | None = None,
+    with_unsound: bool = False,
 ) -> DataFrame:
     """``symbol, minute, close, ma_<p> for each period, volume, range`` for every candle.
 
+    ``with_unsound`` adds ``unsound``: how many closes in the longest frame are NaN or infinite.
+
     With ``since``, only candles on UTC days from ``since`` on are returned and
     windowed; earlier candles are read only to count and to fill the halo, so a
     refresh after late trades re-windows just the days that can change.  ``days``
@@ -99,7 +104,7 @@ def moving_averages(
     in_day = Window.partitionBy("symbol", "_day").orderBy("minute")
     ranked = focus.select("*", F.row_number().over(in_day).alias("_pos"), *_averages(in_day, periods, places))
     ma_names = [f"ma_{p}" for p in periods]
-    out_cols = ["symbol", "minute", "close", *ma_names, "volume", "range"]
+    out_cols = ["symbol", "minute", "close", *ma_names, "volume", "range", *(["unsound"] if with_unsound else [])]
 
     # Candles whose frames lie inside their own day: the one full shuffle of candles.
     settled = ranked.where(F.col("_pos") > lookback).select(*out_cols)
@@ -176,6 +181,25 @@ def moving_averages(
     return settled.unionByName(fixed)
 
 
+def crossings(averages: DataFrame, fast: str = "ma_7", slow: str = "ma_25") -> DataFrame:
+    """Candles at which the fast average crosses the slow one: ``symbol, minute, signal, close`` and both.
+
+    ``signal`` is ``buy`` when the fast average is above and was below at the symbol's
+    latest earlier candle where they differed, ``sell`` the other way round.  Candles with
+    equal averages or an ``unsound`` frame (see :func:`moving_averages`) count for neither
+    side.  The last side of each symbol-day is carried on over one row per day, so a
+    symbol's history is never in one task.
+    """
+    side = F.when((F.col("unsound") == 0) & (F.col(fast) != F.col(slow)), F.col(fast) > F.col(slow))
+    sides = averages.select("symbol", "minute", "close", fast, slow, side.alias("_above"), utc_day(F.col("minute")).alias("_day")).where("_above IS NOT NULL")
+    earlier = Window.partitionBy("symbol").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    last = sides.groupBy("symbol", "_day").agg(F.max_by("_above", "minute").alias("_last"))
+    carried = last.select("symbol", "_day", F.last("_last").over(earlier).alias("_carried"))
+    before = F.coalesce(F.lag("_above").over(Window.partitionBy("symbol", "_day").orderBy("minute")), F.col("_carried"))
+    crossed = sides.join(carried, ["symbol", "_day"]).withColumn("_before", before).where("_above != _before")
+    return crossed.select("symbol", "minute", F.when(F.col("_above"), "buy").otherwise("sell").alias("signal"), "close", fast, slow)
+
+
 def days_reached(stored: DataFrame, touched: Collection[datetime.date], periods: Sequence[int] = (7, 25)) -> set[datetime.date]:
     """UTC days whose averages can change when candles on the ``touched`` days do.
 

@@ -24,7 +24,7 @@ from ticklake.operators import candles as cd
 from ticklake.operators import serving as sv
 from ticklake.operators import feed as fd
 from ticklake.operators import ticks as tk
-from ticklake.operators.moving import MA_COLUMNS, moving_averages as _moving_averages
+from ticklake.operators.moving import MA_COLUMNS, crossings, moving_averages as _moving_averages
 from ticklake.operators.quality import drop_invalid, duplicate_trades as _duplicate_trades, quality_metrics as _quality_metrics, rejected, silver_trades, without_copies
 from ticklake.session import scratch_path
 from ticklake.sources import jsonl, tables as tb
@@ -164,6 +164,13 @@ def moving_averages(spark: SparkSession, tables_dir: str, database: str = "tickl
     return tb.scan_table(spark, database, "gold_moving_avgs").select(*MA_COLUMNS)
 
 
+def crossover_signals(spark: SparkSession, tables_dir: str, database: str = "ticklake_jobs") -> DataFrame:
+    """Buy and sell flags where the 7-candle average crosses the 25-candle one, stored as ``gold_signals``."""
+    averages = _moving_averages(_checkpointed_candles(spark, tables_dir), with_unsound=True).checkpoint(eager=True)
+    tb.overwrite_table(crossings(averages), database, "gold_signals", "Candles at which the 7- and 25-candle averages cross.", "gold")
+    return tb.scan_table(spark, database, "gold_signals")
+
+
 # --- dashboard and verification queries --------------------------------------
 
 

@@ -112,7 +112,7 @@ class StreamTable:
 
 
 def _stream_table(
-    spark: SparkSession, database: str, state_dir: str, name: str, schema: StructType, fresh: bool
+    spark: SparkSession, database: str, state_dir: str, name: str, schema: StructType, fresh: bool, table_format: str
 ) -> StreamTable:
     """The streaming table ``name``, created or re-pointed at a new generation when needed."""
     generation = None if fresh else tb.table_property(spark, database, name, GENERATION)
@@ -131,6 +131,7 @@ def _stream_table(
             location=f"{state_dir}/{name}/{generation}",
             properties={GENERATION: generation},
             partition_by=partition,
+            table_format=table_format,
         )
     return StreamTable(
         name=tb.qualified(database, name),
@@ -185,10 +186,10 @@ class RefreshResult:
 
 
 def _fill_silver(
-    spark: SparkSession, state_dir: str, database: str, bronze: str, fresh: bool, rules: Mapping[str, str], max_files_per_trigger: int | None
+    spark: SparkSession, state_dir: str, database: str, bronze: str, fresh: bool, rules: Mapping[str, str], max_files_per_trigger: int | None, table_format: str
 ) -> RefreshResult:
     """Count bronze's new rows against the rules, then stream them into silver."""
-    silver = _stream_table(spark, database, state_dir, "silver_trades", SILVER_SCHEMA, fresh=fresh)
+    silver = _stream_table(spark, database, state_dir, "silver_trades", SILVER_SCHEMA, fresh, table_format)
     generation = tb.table_property(spark, database, "silver_trades", GENERATION)
     tb.create_table(spark, database, QUALITY_LOG, QUALITY_LOG_SCHEMA, "Rule counts per silver micro-batch and trade day.", "silver")
     tb.create_table(spark, database, QUALITY_RUNS, QUALITY_RUNS_SCHEMA, "Start and rules of each silver run.", "silver")
@@ -197,7 +198,7 @@ def _fill_silver(
     spark.createDataFrame([started], QUALITY_RUNS_SCHEMA).write.insertInto(tb.qualified(database, QUALITY_RUNS))
     labels = {"run_id": run, "generation": generation}
     log_intake(spark, bronze, tb.qualified(database, QUALITY_LOG), f"{state_dir}/_checkpoints/{QUALITY_LOG}/{generation}", labels, rules, max_files_per_trigger)
-    drain_silver(spark, bronze, silver.name, silver.checkpoint, rules, max_files_per_trigger)
+    drain_silver(spark, bronze, silver.name, silver.checkpoint, rules, max_files_per_trigger, table_format)
     _register_new_days(spark, silver.name)
     return RefreshResult(database=database, run_id=run)
 
@@ -210,20 +211,21 @@ def ingest(
     full: bool = False,
     rules: Mapping[str, str] = QUALITY_RULES,
     max_files_per_trigger: int | None = None,
+    table_format: str = "parquet",
 ) -> RefreshResult:
     """Steps 1 and 2: land new files into bronze, then bronze's new rows into silver."""
     tb.ensure_database(spark, database)
-    bronze = _stream_table(spark, database, state_dir, "bronze_ticks", BRONZE_SCHEMA, fresh=full)
-    drain_to_table(bronze_records(spark, landing, max_files_per_trigger), bronze.name, bronze.checkpoint)
+    bronze = _stream_table(spark, database, state_dir, "bronze_ticks", BRONZE_SCHEMA, full, table_format)
+    drain_to_table(bronze_records(spark, landing, max_files_per_trigger), bronze.name, bronze.checkpoint, table_format)
     spark.catalog.refreshTable(bronze.name)
-    return _fill_silver(spark, state_dir, database, bronze.name, full, rules, max_files_per_trigger)
+    return _fill_silver(spark, state_dir, database, bronze.name, full, rules, max_files_per_trigger, table_format)
 
 
 BATCH_TABLES = ("silver_ohlc_1m", "gold_daily_summary", "gold_moving_avgs")
 
 
 def rebuild_batch_layers(
-    spark: SparkSession, database: str = "ticklake", width: str = "1 minute", days: set | None = None
+    spark: SparkSession, database: str = "ticklake", width: str = "1 minute", days: set | None = None, table_format: str = "parquet"
 ) -> None:
     """Step 3: candles from silver, then the daily summary and averages from the stored candles.
 
@@ -233,10 +235,10 @@ def rebuild_batch_layers(
     """
     silver = spark.table(tb.qualified(database, "silver_trades")).drop("trade_day")
     if days is None:
-        tb.store_layer(candles(silver, width), database, "silver_ohlc_1m")
+        tb.store_layer(candles(silver, width), database, "silver_ohlc_1m", table_format=table_format)
         stored = spark.table(tb.qualified(database, "silver_ohlc_1m")).drop("day")
-        tb.store_layer(daily_summary(stored), database, "gold_daily_summary")
-        tb.store_layer(moving_averages(stored), database, "gold_moving_avgs")
+        tb.store_layer(daily_summary(stored), database, "gold_daily_summary", table_format=table_format)
+        tb.store_layer(moving_averages(stored), database, "gold_moving_avgs", table_format=table_format)
         return
     if not days:
         return
@@ -272,7 +274,7 @@ def _outdated(spark: SparkSession, database: str) -> bool:
     return tb.table_property(spark, database, BATCH_TABLES[-1], BUILT_FROM) != tb.table_property(spark, database, "silver_trades", GENERATION)
 
 
-def bring_in_line(spark: SparkSession, database: str = "ticklake", full: bool = False, days: set | None = None) -> set:
+def bring_in_line(spark: SparkSession, database: str = "ticklake", full: bool = False, days: set | None = None, table_format: str = "parquet") -> set:
     """Rebuild the batch tables for the days of all runs not rebuilt yet, and for ``days``.
 
     Runs are marked rebuilt only afterwards, so a refresh that fails anywhere leaves
@@ -281,7 +283,7 @@ def bring_in_line(spark: SparkSession, database: str = "ticklake", full: bool =
     full = full or _outdated(spark, database)
     runs, pending = _pending(spark, database)
     touched = pending | (days or set())
-    rebuild_batch_layers(spark, database, days=None if full else touched)
+    rebuild_batch_layers(spark, database, days=None if full else touched, table_format=table_format)
     generation = tb.table_property(spark, database, "silver_trades", GENERATION)
     spark.sql(f"ALTER TABLE {tb.qualified(database, BATCH_TABLES[-1])} SET TBLPROPERTIES ('{BUILT_FROM}' = '{generation}')")
     if runs:
@@ -323,13 +325,16 @@ def refresh(
     full: bool = False,
     rules: Mapping[str, str] = QUALITY_RULES,
     max_files_per_trigger: int | None = None,
+    table_format: str = "parquet",
 ) -> RefreshResult:
     """Bring all five layer tables up to date; ``full=True`` rebuilds them from every landed file.
 
     Only the days that new trades fall on are rebuilt, with the averages they reach.
+    ``table_format`` applies to tables that do not exist yet; streams must be able to
+    write it.
     """
-    result = ingest(spark, landing, state_dir, database, full, rules, max_files_per_trigger)
-    result.days = bring_in_line(spark, database, full)
+    result = ingest(spark, landing, state_dir, database, full, rules, max_files_per_trigger, table_format)
+    result.days = bring_in_line(spark, database, full, table_format=table_format)
     return result
 
 
@@ -338,6 +343,7 @@ def rebuild_silver(
     state_dir: str,
     database: str = "ticklake",
     rules: Mapping[str, str] = QUALITY_RULES,
+    table_format: str = "parquet",
 ) -> RefreshResult:
     """Reprocess bronze's stored records into a fresh silver table; the landing folder is not read.
 
@@ -348,4 +354,4 @@ def rebuild_silver(
     bronze = tb.qualified(database, "bronze_ticks")
     if not spark.catalog.tableExists(f"{database}.bronze_ticks"):
         raise ValueError(f"{bronze} does not exist; ingest the landing folder first")
-    return _fill_silver(spark, state_dir, database, bronze, True, rules, None)
+    return _fill_silver(spark, state_dir, database, bronze, True, rules, None, table_format)

@@ -33,13 +33,15 @@ def _quote(text: str) -> str:
 
 
 def qualified(database: str, table: str) -> str:
-    return f"`{database}`.`{table}`"
+    """The table's quoted name; ``database`` may name its catalog too, as ``catalog.schema``."""
+    return ".".join(f"`{part}`" for part in (*database.split("."), table))
 
 
 def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     """Create the database when absent; ``location`` places its managed tables."""
     location_sql = f" LOCATION {_quote(location)}" if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{location_sql}")
+    name = ".".join(f"`{part}`" for part in database.split("."))
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}{location_sql}")
 
 
 def _ddl(schema: StructType) -> str:
@@ -56,14 +58,15 @@ def create_table(
     location: str | None = None,
     properties: dict[str, str] | None = None,
     partition_by: str | None = None,
+    table_format: str = "parquet",
 ) -> None:
-    """Create the table if it does not exist, as Parquet with a comment and ``quality`` property."""
+    """Create the table if it does not exist, with a comment and ``quality`` property."""
     props = {"quality": quality, **(properties or {})}
     props_sql = ", ".join(f"{_quote(k)} = {_quote(v)}" for k, v in props.items())
     location_sql = f" LOCATION {_quote(location)}" if location else ""
     partition_sql = f" PARTITIONED BY (`{partition_by}`)" if partition_by else ""
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {qualified(database, table)} ({_ddl(schema)}) USING parquet"
+        f"CREATE TABLE IF NOT EXISTS {qualified(database, table)} ({_ddl(schema)}) USING {table_format}"
         f"{partition_sql}{location_sql} COMMENT {_quote(comment)} TBLPROPERTIES ({props_sql})"
     )
 
@@ -76,6 +79,7 @@ def overwrite_table(
     quality: str,
     partition_by: str | None = None,
     only_present_partitions: bool = False,
+    table_format: str = "parquet",
 ) -> None:
     """Store ``df`` as the table's new rows, creating the table on first use.
 
@@ -87,7 +91,7 @@ def overwrite_table(
     """
     spark = df.sparkSession
     ensure_database(spark, database)
-    create_table(spark, database, table, df.schema, comment, quality, partition_by=partition_by)
+    create_table(spark, database, table, df.schema, comment, quality, partition_by=partition_by, table_format=table_format)
     order = spark.table(qualified(database, table)).columns
     rows = df.select(*order)
     if partition_by:
@@ -114,12 +118,12 @@ def with_partition_column(df: DataFrame, table: str) -> DataFrame:
     return df.withColumn(column, utc_day(df[source]))
 
 
-def store_layer(df: DataFrame, database: str, table: str, only_present_days: bool = False) -> None:
+def store_layer(df: DataFrame, database: str, table: str, only_present_days: bool = False, table_format: str = "parquet") -> None:
     """Overwrite one of the refresh's batch tables (all of it, or only the days ``df`` holds)."""
     comment, quality = LAYER_TABLES[table]
     column, _ = LAYER_PARTITIONS[table]
     overwrite_table(
-        with_partition_column(df, table), database, table, comment, quality, column, only_present_days
+        with_partition_column(df, table), database, table, comment, quality, column, only_present_days, table_format
     )
 
 

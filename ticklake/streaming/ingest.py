@@ -26,7 +26,7 @@ from ticklake.operators.quality import drop_invalid, with_notional, SILVER_COLUM
 from ticklake.operators.ticks import parse_trades
 from ticklake.sources.landing import landing_stream, with_lineage
 
-def drain_to_table(stream: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
+def drain_to_table(stream: DataFrame, table: str, checkpoint: str, table_format: str = "parquet") -> StreamingQuery:
     """Append everything pending in ``stream`` to ``table`` and stop once it is taken.
 
     ``checkpoint`` must be a folder every executor and the driver can reach; it
@@ -36,7 +36,7 @@ def drain_to_table(stream: DataFrame, table: str, checkpoint: str) -> StreamingQ
         stream.writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .toTable(table)
+        .toTable(table, format=table_format)
     )
     query.awaitTermination()
     error = query.exception()
@@ -114,6 +114,7 @@ def drain_silver(
     checkpoint: str,
     rules: Mapping[str, str] = QUALITY_RULES,
     max_files_per_trigger: int | None = None,
+    table_format: str = "parquet",
 ) -> None:
     """Stream bronze's new rows into silver: each is parsed, given its notional and kept if it passes all rules."""
     silver = silver_records(_bronze_stream(spark, bronze_table, max_files_per_trigger), rules)
@@ -122,6 +123,6 @@ def drain_silver(
         .partitionBy("trade_day")
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .toTable(silver_table)
+        .toTable(silver_table, format=table_format)
     )
     query.awaitTermination()
