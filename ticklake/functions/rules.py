@@ -15,6 +15,12 @@ QUALITY_RULES: dict[str, str] = {
     "has_symbol": "symbol IS NOT NULL",
 }
 
+# For trades joined with their symbol's price band.  A symbol without a band, new since the
+# bands were set, may have any finite price.
+PRICE_BAND_RULE: dict[str, str] = {
+    "price_in_band": "price < double('Infinity') AND (band_low IS NULL OR price BETWEEN band_low AND band_high)",
+}
+
 
 def passes(predicate: str) -> Column:
     """TRUE when the rule holds; a rule that evaluates to NULL fails."""

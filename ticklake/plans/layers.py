@@ -55,9 +55,12 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from ticklake.functions.rules import QUALITY_RULES
+from ticklake.functions.rules import PRICE_BAND_RULE, QUALITY_RULES
+from ticklake.operators.bands import price_bands
 from ticklake.operators.candles import candles, daily_summary
 from ticklake.operators.moving import days_reached, moving_averages
+from ticklake.operators.quality import drop_invalid
+from ticklake.operators.ticks import parse_trades
 from ticklake.sources import tables as tb
 from ticklake.streaming.ingest import bronze_records, drain_silver, drain_to_table, log_intake
 
@@ -66,6 +69,8 @@ BUILT_FROM = "ticklake.built_from"
 QUALITY_LOG = "silver_quality_log"
 QUALITY_RUNS = "silver_quality_runs"
 REFRESH_LOG = "layer_refresh_log"
+BANDED = "ticklake.price_bands"
+PRICE_BANDS = "silver_price_bands"
 
 BRONZE_SCHEMA = StructType(
     [
@@ -112,7 +117,7 @@ class StreamTable:
 
 
 def _stream_table(
-    spark: SparkSession, database: str, state_dir: str, name: str, schema: StructType, fresh: bool, table_format: str
+    spark: SparkSession, database: str, state_dir: str, name: str, schema: StructType, fresh: bool, table_format: str, properties: Mapping[str, str] = {}
 ) -> StreamTable:
     """The streaming table ``name``, created or re-pointed at a new generation when needed."""
     generation = None if fresh else tb.table_property(spark, database, name, GENERATION)
@@ -129,7 +134,7 @@ def _stream_table(
             comment,
             quality,
             location=f"{state_dir}/{name}/{generation}",
-            properties={GENERATION: generation},
+            properties={GENERATION: generation, **properties},
             partition_by=partition,
             table_format=table_format,
         )
@@ -186,10 +191,19 @@ class RefreshResult:
 
 
 def _fill_silver(
-    spark: SparkSession, state_dir: str, database: str, bronze: str, fresh: bool, rules: Mapping[str, str], max_files_per_trigger: int | None, table_format: str
+    spark: SparkSession, state_dir: str, database: str, bronze: str, fresh: bool, rules: Mapping[str, str], max_files_per_trigger: int | None, table_format: str, banded: bool = False
 ) -> RefreshResult:
-    """Count bronze's new rows against the rules, then stream them into silver."""
-    silver = _stream_table(spark, database, state_dir, "silver_trades", SILVER_SCHEMA, fresh, table_format)
+    """Count bronze's new rows against the rules, then stream them into silver.
+
+    With ``banded``, a fresh silver table also holds prices against the stored price
+    bands, and so do all later runs into it.
+    """
+    properties = {BANDED: "true"} if banded else {}
+    silver = _stream_table(spark, database, state_dir, "silver_trades", SILVER_SCHEMA, fresh, table_format, properties)
+    bands = None
+    if tb.table_property(spark, database, "silver_trades", BANDED):
+        # One short row per symbol.
+        bands, rules = spark.table(tb.qualified(database, PRICE_BANDS)), {**rules, **PRICE_BAND_RULE}
     generation = tb.table_property(spark, database, "silver_trades", GENERATION)
     tb.create_table(spark, database, QUALITY_LOG, QUALITY_LOG_SCHEMA, "Rule counts per silver micro-batch and trade day.", "silver")
     tb.create_table(spark, database, QUALITY_RUNS, QUALITY_RUNS_SCHEMA, "Start and rules of each silver run.", "silver")
@@ -197,8 +211,8 @@ def _fill_silver(
     started = (run, datetime.datetime.now(datetime.timezone.utc), list(rules))
     spark.createDataFrame([started], QUALITY_RUNS_SCHEMA).write.insertInto(tb.qualified(database, QUALITY_RUNS))
     labels = {"run_id": run, "generation": generation}
-    log_intake(spark, bronze, tb.qualified(database, QUALITY_LOG), f"{state_dir}/_checkpoints/{QUALITY_LOG}/{generation}", labels, rules, max_files_per_trigger)
-    drain_silver(spark, bronze, silver.name, silver.checkpoint, rules, max_files_per_trigger, table_format)
+    log_intake(spark, bronze, tb.qualified(database, QUALITY_LOG), f"{state_dir}/_checkpoints/{QUALITY_LOG}/{generation}", labels, rules, max_files_per_trigger, bands)
+    drain_silver(spark, bronze, silver.name, silver.checkpoint, rules, max_files_per_trigger, table_format, bands)
     _register_new_days(spark, silver.name)
     return RefreshResult(database=database, run_id=run)
 
@@ -344,14 +358,40 @@ def rebuild_silver(
     database: str = "ticklake",
     rules: Mapping[str, str] = QUALITY_RULES,
     table_format: str = "parquet",
+    banded: bool = False,
 ) -> RefreshResult:
     """Reprocess bronze's stored records into a fresh silver table; the landing folder is not read.
 
     Silver starts a new generation (empty table, new checkpoint) and is fed by a
-    stream over all of bronze.  Bronze is only read.
+    stream over all of bronze.  Bronze is only read.  ``banded`` adds the rule that
+    prices lie in the stored price bands.
     """
     tb.ensure_database(spark, database)
     bronze = tb.qualified(database, "bronze_ticks")
     if not spark.catalog.tableExists(f"{database}.bronze_ticks"):
         raise ValueError(f"{bronze} does not exist; ingest the landing folder first")
-    return _fill_silver(spark, state_dir, database, bronze, True, rules, None, table_format)
+    return _fill_silver(spark, state_dir, database, bronze, True, rules, None, table_format, banded)
+
+
+def reprocess_with_price_bands(
+    spark: SparkSession,
+    state_dir: str,
+    database: str = "ticklake",
+    below: float = 10.0,
+    above: float = 10.0,
+    table_format: str = "parquet",
+) -> RefreshResult:
+    """Add a price band per symbol to the quality rules and bring every table after bronze in line.
+
+    A band reaches from the symbol's median price divided by ``below`` to ``above`` times
+    it, ends included; see :func:`ticklake.operators.bands.price_bands`.  The median is
+    taken over all bronze records that pass the other rules.  The bands are stored, and
+    later refreshes hold new trades against them until the next full refresh, which
+    starts without them, or the next call, which sets them anew.
+    """
+    records = spark.table(tb.qualified(database, "bronze_ticks"))
+    bands = price_bands(drop_invalid(parse_trades(records, "payload")), below, above)
+    tb.overwrite_table(bands, database, PRICE_BANDS, "Lowest and highest price per symbol that the quality rules accept.", "silver")
+    result = rebuild_silver(spark, state_dir, database, table_format=table_format, banded=True)
+    result.days = bring_in_line(spark, database, full=True, table_format=table_format)
+    return result

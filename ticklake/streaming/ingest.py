@@ -71,11 +71,12 @@ def intake_counts(typed: DataFrame, rules: Mapping[str, str] = QUALITY_RULES) ->
     )
 
 
-def _bronze_stream(spark: SparkSession, bronze_table: str, max_files_per_trigger: int | None) -> DataFrame:
+def _bronze_stream(spark: SparkSession, bronze_table: str, max_files_per_trigger: int | None, bands: DataFrame | None) -> DataFrame:
     reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return typed_trades(reader.table(bronze_table), "payload")
+    typed = typed_trades(reader.table(bronze_table), "payload")
+    return typed if bands is None else typed.join(bands, "symbol", "left")
 
 
 def log_intake(
@@ -86,9 +87,12 @@ def log_intake(
     labels: Mapping[str, str],
     rules: Mapping[str, str] = QUALITY_RULES,
     max_files_per_trigger: int | None = None,
+    bands: DataFrame | None = None,
 ) -> None:
     """Append the :func:`intake_counts` of bronze's new rows to ``log_table``, by micro-batch.
 
+    ``bands`` holds more columns per ``symbol`` for the rules to use.
+
     The counts are written before the stream records a batch as done.  After a failure
     in between, the same batch is written again under the same ``batch_id`` and a new
     ``attempt``, so a reader that takes one attempt of each batch counts every record once.
@@ -100,7 +104,7 @@ def log_intake(
         counts = counts.withColumns({"batch_id": F.lit(batch_id), "attempt": F.lit(time.time_ns())})
         counts.select(*columns).coalesce(1).write.insertInto(log_table)
 
-    stream = _bronze_stream(spark, bronze_table, max_files_per_trigger)
+    stream = _bronze_stream(spark, bronze_table, max_files_per_trigger, bands)
     query = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     # A stream writes in a session of its own, so this one may hold an old list of files.
@@ -115,9 +119,10 @@ def drain_silver(
     rules: Mapping[str, str] = QUALITY_RULES,
     max_files_per_trigger: int | None = None,
     table_format: str = "parquet",
+    bands: DataFrame | None = None,
 ) -> None:
     """Stream bronze's new rows into silver: each is parsed, given its notional and kept if it passes all rules."""
-    silver = silver_records(_bronze_stream(spark, bronze_table, max_files_per_trigger), rules)
+    silver = silver_records(_bronze_stream(spark, bronze_table, max_files_per_trigger, bands), rules)
     query = (
         silver.writeStream.outputMode("append")
         .partitionBy("trade_day")
