@@ -24,6 +24,7 @@ CASES = [
     (jobs.daily_return, "daily_return", False),
     (jobs.moving_averages, "moving_averages", False),
     (jobs.crossover_signals, "average_crossings", False),
+    (jobs.turnover_by_coin, "coin_turnover", False),
     (jobs.latest_per_symbol, "latest_daily_rows", False),
     (jobs.ma_series, "line_chart_series", True),
     (jobs.candle_series, "candle_chart_series", True),

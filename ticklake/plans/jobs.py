@@ -26,6 +26,7 @@ from ticklake.operators import feed as fd
 from ticklake.operators import ticks as tk
 from ticklake.operators.moving import MA_COLUMNS, crossings, moving_averages as _moving_averages
 from ticklake.operators.quality import drop_invalid, duplicate_trades as _duplicate_trades, quality_metrics as _quality_metrics, rejected, silver_trades, without_copies
+from ticklake.operators.turnover import turnover_by_coin as _turnover_by_coin
 from ticklake.session import scratch_path
 from ticklake.sources import jsonl, tables as tb
 from ticklake.sources.landing import non_blank
@@ -171,6 +172,11 @@ def crossover_signals(spark: SparkSession, tables_dir: str, database: str = "tic
     return tb.scan_table(spark, database, "gold_signals")
 
 
+def turnover_by_coin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily turnover per coin over all its trading pairs, in one currency."""
+    return _turnover_by_coin(_checkpointed_candles(spark, tables_dir))
+
+
 # --- dashboard and verification queries --------------------------------------
 
 
