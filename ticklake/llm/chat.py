@@ -62,17 +62,17 @@ def format_trees(messages: DataFrame, branches: int | None = 1, learn_from: str
     ``messages`` has ``tree``, ``message``, ``parent`` (null for a root), ``role``,
     ``text`` and optionally ``score``.  Paths rank by mean score (null counts as 0), then
     by length, longest first, then by the smallest leaf.  Null roles and texts count as
-    empty.  A message whose parent is missing starts
-    a path like a root.  Replies must not form a cycle.
+    empty.  A message whose parent is missing starts a path like a root.  Rows with the
+    same tree and message are one message; if they differ, the smallest parent (null
+    first), role, text and score count.  Replies must not form a cycle.
 
     Returns per path ``tree``, ``branch`` (from 1), ``formatted`` and ``loss_spans``, the
     code points of ``formatted`` that hold texts of ``learn_from`` (end exclusive).
     """
     score = F.coalesce(F.col("score").cast("double"), F.lit(0.0)) if "score" in messages.columns else F.lit(0.0)
-    nodes = stored(
-        messages.select(F.struct("tree").alias("key"), "message", "parent", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"), score.alias("score")),
-        "messages",
-    )
+    rows = messages.select(F.struct("tree").alias("key"), "message", "parent", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"), score.alias("score"))
+    once = rows.groupBy("key", "message").agg(F.min(F.struct("parent", "role", "text", "score")).alias("row"))
+    nodes = stored(once.select("key", "message", "row.*"), "messages")
     paths = _paths(nodes.select("key", "message", "parent"))
     steps = paths.join(nodes.drop("parent"), ["key", "message"])
     if branches is not None:
