@@ -120,6 +120,23 @@ def test_packed_ids_are_those_of_the_tokenizer_and_leave_no_gaps(spark):
     assert packing.pack(packing.token_pieces(documents(spark, []))).count() == 0
 
 
+def test_packing_never_shuffles_the_ids(spark):
+    docs = documents(spark, ["word " * (i % 40) for i in range(400)]).repartition(7)
+    packed = packing.pack(packing.token_pieces(docs, capacity=32), capacity=32)
+    pending, ranked = [packed._jdf.queryExecution().optimizedPlan()], []
+    while pending:
+        node = pending.pop()
+        pending += [node.children().apply(i) for i in range(node.children().size())]
+        if node.nodeName() == "Window":
+            ranked.append(node.output().mkString(" "))
+    assert ranked and not any(" ids#" in columns for columns in ranked)
+    places = defaultdict(list)
+    for r in packed.collect():
+        places[r["sequence_id"]].append((r["offset"], r["length"]))
+    for held in map(sorted, places.values()):
+        assert [at for at, _ in held] == [sum(n for _, n in held[:i]) for i in range(len(held))] and sum(n for _, n in held) <= 32
+
+
 def test_a_million_spaces_are_encoded():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     assert packing.encode(" " * 1_000_000, path)[:2].tolist() == packing.encode(" " * 1_000, path)[:2].tolist()
