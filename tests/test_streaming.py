@@ -40,6 +40,19 @@ def landing(scratch):
     return folder
 
 
+def test_small_files_are_looked_up_in_a_few_tasks(spark, scratch, landing):
+    db = f"t_{uuid.uuid4().hex[:8]}"
+    tb.ensure_database(spark, db, os.path.join(scratch, "wh"))
+    for i in range(60):
+        land(landing, f"{i}.json", FILE_A)
+    query = drain_to_table(landing_stream(spark, landing).select("value"), tb.qualified(db, "lines"), os.path.join(scratch, "ckpt"))
+    tracker = spark.sparkContext.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup(str(query.runId)) for stage in tracker.getJobInfo(job).stageIds]
+    tasks = [tracker.getStageInfo(stage).numTasks for stage in stages]
+    assert len(tasks) > 1 and max(tasks) <= 2 * spark.sparkContext.defaultParallelism
+    assert spark.table(tb.qualified(db, "lines")).count() == 180
+
+
 def test_stream_takes_each_file_once_and_idles(spark, scratch, landing):
     db = f"t_{uuid.uuid4().hex[:8]}"
     tb.ensure_database(spark, db, os.path.join(scratch, "wh"))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklake.operators.ticks import count_by_symbol, field_kinds, kind_names
+from ticklake.session import grouped_listing
 from ticklake.sources import tables as tb
 from ticklake.sources.landing import landing_stream, with_lineage
 from ticklake.streaming.ingest import drain_to_table
@@ -46,14 +47,11 @@ def infer_landing_fields(
             F.lit(batch_id).cast("bigint").alias("batch_id"), F.current_timestamp().alias("inferred_at"), "field", "json_type"
         ).write.mode("append").parquet(where)
 
-    query = (
-        folded.writeStream.outputMode("complete")
-        .foreachBatch(keep)
-        .option("checkpointLocation", f"{checkpoint.rstrip('/')}{INFERENCE_CHECKPOINT}")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    writer = folded.writeStream.outputMode("complete").foreachBatch(keep)
+    writer = writer.option("checkpointLocation", f"{checkpoint.rstrip('/')}{INFERENCE_CHECKPOINT}")
+    with grouped_listing(spark):
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"field inference failed: {query.exception()}")
     return latest_fields(spark, checkpoint)
