@@ -53,6 +53,19 @@ def test_small_files_are_looked_up_in_a_few_tasks(spark, scratch, landing):
     assert spark.table(tb.qualified(db, "lines")).count() == 180
 
 
+def test_small_files_are_read_by_a_few_tasks(spark, scratch, landing):
+    db = f"t_{uuid.uuid4().hex[:8]}"
+    tb.ensure_database(spark, db, os.path.join(scratch, "wh"))
+    for i in range(400):
+        land(landing, f"{i}.json", FILE_A)
+    open_cost = spark.conf.get("spark.sql.files.openCostInBytes")
+    drain_to_table(landing_stream(spark, landing).select("value"), tb.qualified(db, "lines"), os.path.join(scratch, "ckpt"))
+    lines = spark.table(tb.qualified(db, "lines"))
+    assert len(lines.inputFiles()) <= 2 * spark.sparkContext.defaultParallelism
+    assert lines.count() == 1200
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == open_cost
+
+
 def test_stream_takes_each_file_once_and_idles(spark, scratch, landing):
     db = f"t_{uuid.uuid4().hex[:8]}"
     tb.ensure_database(spark, db, os.path.join(scratch, "wh"))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklake.operators.ticks import count_by_symbol, field_kinds, kind_names
-from ticklake.session import grouped_listing
+from ticklake.session import small_files_grouped
 from ticklake.sources import tables as tb
 from ticklake.sources.landing import landing_stream, with_lineage
 from ticklake.streaming.ingest import drain_to_table
@@ -49,7 +49,7 @@ def infer_landing_fields(
 
     writer = folded.writeStream.outputMode("complete").foreachBatch(keep)
     writer = writer.option("checkpointLocation", f"{checkpoint.rstrip('/')}{INFERENCE_CHECKPOINT}")
-    with grouped_listing(spark):
+    with small_files_grouped(spark):
         query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
     if query.exception() is not None:
