@@ -84,3 +84,13 @@ def test_silver_records_are_parsed_once_and_so_are_their_counts(spark, data_dir)
     lines = spark.read.parquet(f"{data_dir}/sf0.001/tick_lines.parquet").selectExpr("value AS payload")
     for df in (silver_records(typed_trades(lines, "payload")), intake_counts(typed_trades(lines, "payload"))):
         assert plan(df).count("parseJson(") == 1
+
+
+def test_each_member_of_a_record_is_looked_up_once(spark, data_dir):
+    from ticklake.functions.tickfields import FIELD_KEYS
+    from ticklake.operators.ticks import parse_trades
+
+    lines = spark.read.parquet(f"{data_dir}/sf0.001/tick_lines.parquet")
+    text = plan(parse_trades(lines))
+    for key in (key for keys in FIELD_KEYS.values() for key in keys):
+        assert text.count(f", $.{key}, ") == 1, key
