@@ -94,3 +94,13 @@ def test_each_member_of_a_record_is_looked_up_once(spark, data_dir):
     text = plan(parse_trades(lines))
     for key in (key for keys in FIELD_KEYS.values() for key in keys):
         assert text.count(f", $.{key}, ") == 1, key
+
+
+def test_each_member_of_a_record_is_typed_in_one_lambda_function(spark):
+    from ticklake.functions.tickfields import FIELD_KEYS
+    from ticklake.operators.ticks import parse_trades
+
+    lines = spark.createDataFrame([('{"s": "AAA", "t": 1, "p": "2.5"}',)], "value string")
+    text = plan(parse_trades(lines))
+    # One more for the record itself and one for the range of the trade time.
+    assert text.count("transform(") == 2 + sum(len(keys) for keys in FIELD_KEYS.values())
